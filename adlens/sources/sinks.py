@@ -15,13 +15,13 @@ class MasterTypeError(ValueError):
 
 
 # CSV dialect of the master: RFC 4180 quoting (a quote inside a value is
-# doubled), an empty cell for NULL, and text kept exactly, spaces included.
+# doubled), an empty cell for NULL, an empty string written as "", and text
+# kept exactly, spaces included.
 _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
@@ -39,7 +39,11 @@ def write_master_csv(master: DataFrame, path: str) -> None:
 
 
 def read_master_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a master CSV data set back with the declared master schema."""
+    """Read a master CSV data set back with the declared master schema.
+
+    An empty cell is NULL; Spark's CSV reader does not tell an empty string
+    from a missing value, so empty text also comes back as NULL.
+    """
     return (
         spark.read.schema(schemas.MASTER)
         .options(**_CSV_OPTIONS)
