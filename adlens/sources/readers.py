@@ -37,16 +37,30 @@ def _check_stored_schema(stored: StructType, declared: StructType, path: str) ->
         raise SchemaMismatchError(f"{path} does not match its declared schema: " + "; ".join(problems))
 
 
+# Stored schemas already checked in this session, by (application, path).
+# Reading a Parquet footer costs a small Spark job, and a session that runs
+# many jobs over the same sources needs it once per source.
+_CHECKED: dict[tuple[str, str, StructType], bool] = {}
+
+
+def _checked_parquet_source(spark: SparkSession, path: str, schema: StructType) -> None:
+    key = (spark.sparkContext.applicationId, path, schema)
+    if key not in _CHECKED:
+        _check_stored_schema(spark.read.parquet(path).schema, schema, path)
+        _CHECKED[key] = True
+
+
 def read_source(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     """Read one source with its declared schema.
 
-    ``fmt`` is ``parquet`` (the stored types are checked against ``schema``)
-    or ``csv`` (headered, comma separated, ISO dates, FAILFAST on bad values).
+    ``fmt`` is ``parquet`` (the stored types are checked against ``schema``
+    once per session and path; the scan then uses the declared schema, so no
+    type is inferred or widened) or ``csv`` (headered, comma separated, ISO
+    dates, FAILFAST on bad values).
     """
     if fmt == "parquet":
-        stored = spark.read.parquet(path)
-        _check_stored_schema(stored.schema, schema, path)
-        return stored.select(*schema.fieldNames())
+        _checked_parquet_source(spark, path, schema)
+        return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
         return (
             spark.read.schema(schema)
