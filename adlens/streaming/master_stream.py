@@ -144,10 +144,11 @@ def start_master_stream(
     days = campaign_day_stream(ads, conversions, settings)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        # The batch is read twice (ad and conversion rollups), so it is
+        # materialized once rather than recomputed from the state store.
         current = batch.checkpoint(eager=True)
-        master = master_from_campaign_days(campaigns, current, settings).checkpoint(eager=True)
-        master.write.mode("overwrite").parquet(output_path)
-        report = validation_report(master)
+        master_from_campaign_days(campaigns, current, settings).write.mode("overwrite").parquet(output_path)
+        report = validation_report(spark.read.parquet(output_path))
         for row in report.collect():
             log(f"batch {batch_id}: [{row['status']}] {row['check']}")
         if checks_path:
