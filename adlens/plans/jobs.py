@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adlens.config import DEFAULTS, Settings
 from adlens.operators import calendar, cleaning, kpis, quality, rollups, scoring
-from adlens.plans import insights, master, reports
+from adlens.plans import insights, master, reports, segments
 from adlens.session import scratch_path
 from adlens.sources import readers, sinks
 
@@ -250,3 +250,11 @@ def run_executive_summary(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def run_recommendations(spark: SparkSession, input_dir: str) -> DataFrame:
     return insights.recommendations(insights.executive_summary(campaign_master(spark, input_dir)))
+
+
+# Audience segments ---------------------------------------------------------
+
+
+def run_segment_performance(spark: SparkSession, input_dir: str) -> DataFrame:
+    src = _sources(spark, input_dir)
+    return segments.segment_performance(src.audience_segments, master.build_master(src))

@@ -162,3 +162,33 @@ def test_preview_is_first_by_binary_id_order(spark):
     assert [r["campaign_id"] for r in insights.master_preview(m).collect()] == ["1", "A", "B", "_", "a"]
     assert dt.date(2023, 1, 1) == insights.master_preview(m).first()["start_date"]
     assert insights.flag_distribution(m).select(F.sum("campaigns")).first()[0] == 7
+
+
+def test_segment_performance_collapses_resent_rows(spark):
+    from decimal import Decimal
+
+    from adlens import schemas
+    from adlens.plans.segments import segment_performance
+
+    m = master_rows(
+        spark,
+        [
+            {"campaign_id": "A", "total_spend": 100, "total_revenue": 300, "roas": 3.0},
+            {"campaign_id": "B", "total_spend": 100, "total_revenue": 100, "roas": 1.0, "underperforming_flags": 2},
+        ],
+    )
+    seg = spark.createDataFrame(
+        [
+            ("A", "High-Value", 1000, Decimal("50.00")),
+            ("A", "High-Value", 1000, Decimal("50.00")),  # re-sent row
+            ("B", "High-Value", 500, None),
+            ("B", "lapsed ", 10, Decimal("1.00")),
+            ("Z", "High-Value", 7, Decimal("1.00")),  # unknown campaign
+        ],
+        schemas.AUDIENCE_SEGMENTS,
+    )
+    got = {r["segment"]: r for r in segment_performance(seg, m).collect()}
+    hv = got["High-Value"]
+    assert (hv["campaigns"], hv["audience_size"], float(hv["targeted_spend"])) == (2, 1500, 50.0)
+    assert (hv["pooled_roas"], hv["avg_roas"], hv["underperformers"], hv["underperformer_pct"]) == (2.0, 2.0, 1, 50.0)
+    assert got["lapsed "]["campaigns"] == 1
