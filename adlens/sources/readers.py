@@ -68,6 +68,9 @@ def read_source(spark: SparkSession, path: str, schema: StructType, fmt: str = "
             .option("enforceSchema", False)
             .option("mode", "FAILFAST")
             .option("dateFormat", "yyyy-MM-dd")
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .csv(path)
         )
     raise ValueError(f"unsupported source format {fmt!r}")
