@@ -55,8 +55,9 @@ def read_source(spark: SparkSession, path: str, schema: StructType, fmt: str = "
 
     ``fmt`` is ``parquet`` (the stored types are checked against ``schema``
     once per session and path; the scan then uses the declared schema, so no
-    type is inferred or widened) or ``csv`` (headered, comma separated, ISO
-    dates, FAILFAST on bad values).
+    type is inferred or widened) or ``csv`` (headered, comma separated,
+    doubled quotes inside quoted text, ISO dates, text kept with its spaces,
+    FAILFAST on bad values).
     """
     if fmt == "parquet":
         _checked_parquet_source(spark, path, schema)
