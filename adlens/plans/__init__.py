@@ -1,2 +1,2 @@
-"""End-to-end plans: the master ETL, the SQL-style reports and the notebook
+"""End-to-end plans: the master ETL, the SQL-style reports and the dashboard
 analyses, each a function of DataFrames."""

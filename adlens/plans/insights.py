@@ -1,9 +1,9 @@
-"""The notebook analyses over the campaign master, as DataFrames.
+"""The dashboard analyses over the campaign master, as DataFrames.
 
-Each chart of the analysis notebook becomes the table behind it, and the
+Each chart of the analysis dashboard becomes the table behind it, and the
 printed findings become rows.  These use the KPI rounding ``rnd`` (half to
 even on doubles) and the ``fmt`` labels; groups with a NULL key are left out,
-as the notebook's group-bys drop them.
+as the charts' group-bys drop them.
 
 Means are computed from exact integer sums of the rounded KPIs, so results do
 not depend on row order or partitioning.

@@ -193,7 +193,7 @@ def run_region_channel_spend(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.region_channel_spend(campaign_master(spark, input_dir))
 
 
-# Notebook analyses ---------------------------------------------------------
+# Dashboard analyses --------------------------------------------------------
 
 
 def run_kpi_dashboard(spark: SparkSession, input_dir: str) -> DataFrame:

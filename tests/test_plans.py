@@ -61,3 +61,16 @@ def test_calendar_rows_equal_duration(spark, data_dir):
     assert joined.filter(F.col("n") != F.col("duration_days")).count() == 0
     budget = F.col("budget_usd").cast("double")
     assert joined.filter(F.abs(F.col("b") - budget) > 1e-9 * budget).count() == 0
+
+
+def test_approx_thresholds_stay_within_rank_error(spark, data_dir):
+    from adlens.operators.scoring import approx_kpi_thresholds
+
+    master = jobs.campaign_master(spark, os.path.join(data_dir, "sf0.01"))
+    approx = approx_kpi_thresholds(master).first()
+    for col in ("ctr", "cvr"):
+        values = sorted(r[0] for r in master.select(col).collect() if r[0] is not None)
+        n = len(values)
+        rank = sum(1 for v in values if v <= approx[f"{col}_p25"])
+        assert approx[f"{col}_p25"] in values
+        assert abs(rank - 0.25 * n) <= 0.01 * n + (values.count(approx[f"{col}_p25"]))

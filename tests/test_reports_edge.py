@@ -132,7 +132,7 @@ def test_summary_and_recommendations(spark):
     assert texts[2].startswith("Scale Upsell campaigns")
 
 
-def test_notebook_groupings_drop_null_keys(spark):
+def test_dashboard_groupings_drop_null_keys(spark):
     m = master_rows(spark, [{"campaign_id": "A", "channel": None, "campaign_type": None}, {"campaign_id": "B"}])
     assert [r["channel"] for r in insights.channel_comparison(m).collect()] == ["Email"]
     assert insights.campaign_type_efficiency(m).count() == 1
