@@ -135,7 +135,7 @@ def start_master_stream(
 
     ``output_path`` always holds the master of the last completed batch (as
     Parquet); ``checks_path``, when given, gets the six checks of every
-    batch under ``batch=<id>``.  Progress lives in ``checkpoint_path``.
+    batch under ``batch_id=<id>``.  Progress lives in ``checkpoint_path``.
     With ``available_now`` the query consumes what has landed, in batches of
     at most ``files_per_batch`` files per source, and then stops.
     """
@@ -152,9 +152,7 @@ def start_master_stream(
         for row in report.collect():
             log(f"batch {batch_id}: [{row['status']}] {row['check']}")
         if checks_path:
-            report.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-                f"{checks_path}/batch={batch_id}"
-            )
+            report.write.mode("overwrite").parquet(f"{checks_path}/batch_id={batch_id}")
 
     writer = days.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_path)
     if available_now:
