@@ -26,12 +26,14 @@ def rate_units(rate_col: str, scale: int = CTR_SCALE):
     return F.rint(F.col(rate_col) * F.lit(float(10**scale))).cast("long")
 
 
-def rollup_ads(clean_ads: DataFrame) -> DataFrame:
+def rollup_ads(clean_ads: DataFrame, with_rows: bool = False) -> DataFrame:
     """One delivery summary per campaign_id of the cleaned ad rows.
 
     ``avg_daily_ctr`` is the unweighted, unrounded mean of the rows' rounded
-    CTRs; ``active_days`` counts distinct non-NULL dates.
+    CTRs; ``active_days`` counts distinct non-NULL dates.  ``with_rows`` adds
+    ``ad_rows``, the number of cleaned rows behind each summary.
     """
+    extra = [F.count(F.lit(1)).alias("ad_rows")] if with_rows else []
     return clean_ads.groupBy("campaign_id").agg(
         F.sum("impressions").alias("total_impressions"),
         F.sum("clicks").alias("total_clicks"),
@@ -40,19 +42,23 @@ def rollup_ads(clean_ads: DataFrame) -> DataFrame:
             "avg_daily_ctr"
         ),
         F.countDistinct("date").alias("active_days"),
+        *extra,
     )
 
 
-def rollup_conversions(clean_conversions: DataFrame) -> DataFrame:
+def rollup_conversions(clean_conversions: DataFrame, with_rows: bool = False) -> DataFrame:
     """One sales summary per campaign_id of the cleaned conversion rows.
 
     Sums skip NULLs and are 0 when every value is NULL; ``avg_order_value`` is
     the mean of the filled order values over all rows, zero days included.
+    ``with_rows`` adds ``conversion_rows``, the rows behind each summary.
     """
+    extra = [F.count(F.lit(1)).alias("conversion_rows")] if with_rows else []
     return clean_conversions.groupBy("campaign_id").agg(
         F.coalesce(F.sum("conversions"), F.lit(0).cast("long")).alias("total_conversions"),
         F.coalesce(F.sum("revenue_usd"), F.lit(0)).cast(_MONEY_TOTAL).alias("total_revenue"),
         (F.sum("avg_order_value").cast("double") / F.count("avg_order_value")).alias("avg_order_value"),
+        *extra,
     )
 
 

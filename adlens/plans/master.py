@@ -12,7 +12,7 @@ import argparse
 import sys
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens import schemas
@@ -66,6 +66,32 @@ def build_master(sources: Sources, settings: Settings = DEFAULTS, materialize: b
     return master_from_cleaned(clean_sources(sources, settings), settings, materialize)
 
 
+def _count_row(stage: str, df: DataFrame, columns: int | None = None, rows: Column | None = None) -> DataFrame:
+    """One (stage, rows, columns) row: ``df``'s row count, or the sum of
+    ``rows`` when ``df`` is a rollup carrying the counts of its input."""
+    total = F.count(F.lit(1)) if rows is None else F.coalesce(F.sum(rows), F.lit(0))
+    width = len(df.columns) if columns is None else columns
+    return df.agg(total.cast("long").alias("rows")).select(
+        F.lit(stage).alias("stage"), "rows", F.lit(width).cast("int").alias("columns")
+    )
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _raw_counts(sources: Sources) -> list[DataFrame]:
+    return [
+        _count_row("campaigns", sources.campaigns),
+        _count_row("ad_performance", sources.ad_performance),
+        _count_row("conversions", sources.conversions),
+        _count_row("audience_segments", sources.audience_segments),
+    ]
+
+
 def stage_counts(sources: Sources, master: DataFrame | None = None, settings: Settings = DEFAULTS) -> DataFrame:
     """Rows and columns of each raw source, each cleaned frame and the master.
 
@@ -74,26 +100,21 @@ def stage_counts(sources: Sources, master: DataFrame | None = None, settings: Se
     cleaned = clean_sources(sources, settings)
     if master is None:
         master = master_from_cleaned(cleaned, settings, materialize=False)
-    frames = [
-        ("campaigns", sources.campaigns),
-        ("ad_performance", sources.ad_performance),
-        ("conversions", sources.conversions),
-        ("audience_segments", sources.audience_segments),
-        ("clean_campaigns", cleaned.campaigns),
-        ("clean_ads", cleaned.ad_performance),
-        ("clean_conversions", cleaned.conversions),
-        ("campaign_master", master),
-    ]
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(stage).alias("stage"), "rows", F.lit(len(df.columns)).cast("int").alias("columns")
-        )
-        for stage, df in frames
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return _union(
+        _raw_counts(sources)
+        + [
+            _count_row("clean_campaigns", cleaned.campaigns),
+            _count_row("clean_ads", cleaned.ad_performance),
+            _count_row("clean_conversions", cleaned.conversions),
+            _count_row("campaign_master", master),
+        ]
+    )
+
+
+class EtlResult(NamedTuple):
+    master: DataFrame
+    stage_counts: DataFrame
+    checks: list[tuple[str, str, int]]
 
 
 def run_etl(
@@ -104,25 +125,44 @@ def run_etl(
     settings: Settings = DEFAULTS,
     on_failure: str = "raise",
     log=print,
-) -> DataFrame:
-    """Run the batch ETL and return the written master (read from its stage).
-
-    Steps: read the four sources with declared schemas; log row and column
-    counts per stage; raise on a campaign_id repeated among funded campaigns
-    before any rollup; build the master once into the shared checkpoint
-    folder (cutting lineage, so validation and the write reuse it); log
-    PASS/FAIL per check and raise before writing if any fails; write the
-    master as headered CSV, replacing the previous output whole.
+) -> EtlResult:
+    """Run the batch ETL.
+
+    Steps: read the four sources with declared schemas; raise on a
+    campaign_id repeated among funded campaigns before any rollup; roll the
+    cleaned facts up per campaign and checkpoint the two rollups in the
+    shared checkpoint folder (the daily facts are scanned exactly once, and
+    the rollups also carry the cleaned row counts); build the master from
+    them and checkpoint it, so the checks and the write reuse it; log row
+    and column counts per stage; log PASS/FAIL per check and raise before
+    writing if any fails; write the master as headered CSV, replacing the
+    previous output whole.
     """
     sources = extract(spark, input_dir, source_format)
     raise_on_duplicates(sources.campaigns)
-    master = build_master(sources, settings).checkpoint(eager=True)
-    for row in stage_counts(sources, master, settings).collect():
+    cleaned = clean_sources(sources, settings)
+    ads_rollup = rollup_ads(cleaned.ad_performance, with_rows=True).checkpoint(eager=True)
+    conversions_rollup = rollup_conversions(cleaned.conversions, with_rows=True).checkpoint(eager=True)
+    daily = aggregate_daily(ads_rollup, conversions_rollup)
+    kpis = compute_kpis(attach_totals(cleaned.campaigns, daily))
+    master = flag_underperformers(kpis, settings).select(*schemas.MASTER_COLUMNS).checkpoint(eager=True)
+    counts = _union(
+        _raw_counts(sources)
+        + [
+            _count_row("clean_campaigns", cleaned.campaigns),
+            _count_row("clean_ads", ads_rollup, len(cleaned.ad_performance.columns), F.col("ad_rows")),
+            _count_row(
+                "clean_conversions", conversions_rollup, len(cleaned.conversions.columns), F.col("conversion_rows")
+            ),
+            _count_row("campaign_master", master),
+        ]
+    )
+    for row in counts.collect():
         log(f"{row['stage']:<20} rows={row['rows']} columns={row['columns']}")
-    validate(master, on_failure=on_failure, log=log)
+    checks = validate(master, on_failure=on_failure, log=log)
     write_master_csv(master, output_path)
     log(f"master written to {output_path}")
-    return master
+    return EtlResult(master, counts, checks)
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlens.operators.quality import ValidationError
-from adlens.plans.master import build_master, main, run_etl
+from adlens.plans.master import build_master, main, run_etl, stage_counts
 from adlens.sources.readers import extract
 from adlens.sources.sinks import read_master_csv
 
@@ -58,3 +58,11 @@ def test_etl_raises_and_writes_nothing_when_a_check_fails(spark, tmp_path):
     assert not os.path.exists(out)
     assert main(["--input", raw, "--output", out, "--report-only"]) == 0
     assert read_master_csv(spark, out).count() == 2
+
+
+def test_etl_stage_counts_equal_direct_counts(spark, data_dir, tmp_path):
+    src_dir = os.path.join(data_dir, "sf0.01")
+    result = run_etl(spark, src_dir, os.path.join(tmp_path, "master"), log=lambda _m: None)
+    direct = stage_counts(extract(spark, src_dir))
+    assert sorted(map(tuple, result.stage_counts.collect())) == sorted(map(tuple, direct.collect()))
+    assert [c[1] for c in result.checks] == ["PASS"] * 6
