@@ -3,13 +3,14 @@
 Ad and conversion rows land as files in two folders, in arrival order.
 Both are read as file streams with their declared schemas, cleaned row by
 row (the same rules as the batch job), and merged into one streaming
-aggregate keyed by (campaign_id, date).  Spark's state store holds those
-campaign-day sums and the checkpoint holds the stream's offsets, so a
-restarted job resumes without losing or double counting a file: no watermark
-is set, as a late row must still count whenever it arrives.
-
-After every micro-batch, ``foreachBatch`` receives the complete campaign-day
-table, rolls it up per campaign exactly as the batch job does, recomputes
+aggregate keyed by campaign_id.  Spark's state store holds those running
+sums (with each campaign's set of delivery dates) and the checkpoint holds
+the stream's offsets, so a restarted job resumes without losing or double
+counting a file: no watermark is set, as a late row must still count
+whenever it arrives.
+
+After every micro-batch, ``foreachBatch`` receives the complete campaign
+table, finishes the rollups exactly as the batch job does, recomputes
 the global thresholds and flags over all campaigns (one late row can change
 the flags of others), logs the six checks without raising, and replaces the
 written master.  Replaying a batch after a failure rewrites the same master.
@@ -40,14 +41,21 @@ def _fact_stream(spark: SparkSession, path: str, schema, files_per_batch: int |
     return reader.load(path)
 
 
-def campaign_day_stream(ads: DataFrame, conversions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Cleaned ad and conversion rows merged into running campaign-day sums."""
+def campaign_stream(ads: DataFrame, conversions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Cleaned ad and conversion rows merged into running sums per campaign.
+
+    The state is one row per campaign: the fact sums plus the set of dates
+    with delivery (for the exact count of active days).  The set is bounded
+    by the campaign's calendar span, not by its rows, so a campaign holding
+    a large share of the rows keeps a small state; rows are combined within
+    each task before they reach the state store.
+    """
     zero_long = F.lit(0).cast("long")
     null_long = F.lit(None).cast("long")
     null_money = F.lit(None).cast(_MONEY)
     ad_rows = clean_ads(ads, settings).select(
         "campaign_id",
-        "date",
+        F.col("date").alias("ad_date"),
         "impressions",
         "clicks",
         F.col("spend_usd").alias("spend"),
@@ -60,7 +68,7 @@ def campaign_day_stream(ads: DataFrame, conversions: DataFrame, settings: Settin
     )
     conversion_rows = clean_conversions(conversions).select(
         "campaign_id",
-        "date",
+        F.lit(None).cast("date").alias("ad_date"),
         null_long.alias("impressions"),
         null_long.alias("clicks"),
         null_money.alias("spend"),
@@ -73,13 +81,14 @@ def campaign_day_stream(ads: DataFrame, conversions: DataFrame, settings: Settin
     )
     return (
         ad_rows.unionByName(conversion_rows)
-        .groupBy("campaign_id", "date")
+        .groupBy("campaign_id")
         .agg(
             F.sum("impressions").alias("impressions"),
             F.sum("clicks").alias("clicks"),
             F.sum("spend").alias("spend"),
             F.sum("ctr_units").alias("ctr_units"),
             F.sum("ad_rows").alias("ad_rows"),
+            F.collect_set("ad_date").alias("ad_dates"),
             F.sum("conversions").alias("conversions"),
             F.sum("revenue").alias("revenue"),
             F.sum("order_value").alias("order_value"),
@@ -88,31 +97,25 @@ def campaign_day_stream(ads: DataFrame, conversions: DataFrame, settings: Settin
     )
 
 
-def master_from_campaign_days(
-    campaigns: DataFrame, days: DataFrame, settings: Settings = DEFAULTS
+def master_from_campaign_state(
+    campaigns: DataFrame, state: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The 30-column master from campaign-day sums and the campaign table."""
-    ads = (
-        days.filter(F.col("ad_rows") > 0)
-        .groupBy("campaign_id")
-        .agg(
-            F.sum("impressions").alias("total_impressions"),
-            F.sum("clicks").alias("total_clicks"),
-            F.sum("spend").cast(_MONEY_TOTAL).alias("total_spend"),
-            (F.sum("ctr_units").cast("double") / (F.sum("ad_rows") * F.lit(float(10**CTR_SCALE)))).alias(
-                "avg_daily_ctr"
-            ),
-            F.count("date").alias("active_days"),
-        )
+    """The 30-column master from the per-campaign stream state."""
+    ads = state.filter(F.col("ad_rows") > 0).select(
+        "campaign_id",
+        F.col("impressions").alias("total_impressions"),
+        F.col("clicks").alias("total_clicks"),
+        F.col("spend").cast(_MONEY_TOTAL).alias("total_spend"),
+        (F.col("ctr_units").cast("double") / (F.col("ad_rows") * F.lit(float(10**CTR_SCALE)))).alias(
+            "avg_daily_ctr"
+        ),
+        F.size("ad_dates").cast("long").alias("active_days"),
     )
-    conversions = (
-        days.filter(F.col("conversion_rows") > 0)
-        .groupBy("campaign_id")
-        .agg(
-            F.coalesce(F.sum("conversions"), F.lit(0).cast("long")).alias("total_conversions"),
-            F.coalesce(F.sum("revenue"), F.lit(0)).cast(_MONEY_TOTAL).alias("total_revenue"),
-            (F.sum("order_value").cast("double") / F.sum("conversion_rows")).alias("avg_order_value"),
-        )
+    conversions = state.filter(F.col("conversion_rows") > 0).select(
+        "campaign_id",
+        F.coalesce(F.col("conversions"), F.lit(0).cast("long")).alias("total_conversions"),
+        F.coalesce(F.col("revenue"), F.lit(0)).cast(_MONEY_TOTAL).alias("total_revenue"),
+        (F.col("order_value").cast("double") / F.col("conversion_rows")).alias("avg_order_value"),
     )
     kpis = compute_kpis(attach_totals(clean_campaigns(campaigns), aggregate_daily(ads, conversions)))
     return flag_underperformers(kpis, settings).select(*schemas.MASTER_COLUMNS)
@@ -141,20 +144,20 @@ def start_master_stream(
     """
     ads = _fact_stream(spark, ads_path, schemas.AD_PERFORMANCE, files_per_batch)
     conversions = _fact_stream(spark, conversions_path, schemas.CONVERSIONS, files_per_batch)
-    days = campaign_day_stream(ads, conversions, settings)
+    state = campaign_stream(ads, conversions, settings)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         # The batch is read twice (ad and conversion rollups), so it is
         # materialized once rather than recomputed from the state store.
         current = batch.checkpoint(eager=True)
-        master_from_campaign_days(campaigns, current, settings).write.mode("overwrite").parquet(output_path)
+        master_from_campaign_state(campaigns, current, settings).write.mode("overwrite").parquet(output_path)
         report = validation_report(spark.read.parquet(output_path))
         for row in report.collect():
             log(f"batch {batch_id}: [{row['status']}] {row['check']}")
         if checks_path:
             report.write.mode("overwrite").parquet(f"{checks_path}/batch_id={batch_id}")
 
-    writer = days.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_path)
+    writer = state.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_path)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.foreachBatch(publish).start()
