@@ -2,8 +2,8 @@
 
 The CTR and CVR thresholds are global quantiles over all campaigns, so one
 new campaign can move every flag; they are always recomputed over the whole
-frame.  The threshold frame is a single row (a global aggregate), which is
-the one thing here that is broadcast: its size is fixed at one row.
+frame.  They reach every row as a scalar subquery: Spark computes the
+one-row aggregate once and uses its value as a constant, with no join.
 """
 
 from __future__ import annotations
@@ -90,9 +90,18 @@ def is_underperforming(flags: Column, settings: Settings = DEFAULTS) -> Column:
     return flags >= F.lit(settings.min_flags)
 
 
+def one_row_value(frame: DataFrame) -> Column:
+    """The single row of a one-row frame as a struct-valued scalar subquery.
+
+    Referencing its fields reuses the one subquery; Spark runs it once.
+    """
+    return frame.select(F.struct(*frame.columns)).scalar()
+
+
 def attach_thresholds(df: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Put the one-row threshold frame on every row (broadcast, one row)."""
-    return df.crossJoin(F.broadcast(thresholds))
+    """Put the values of the one-row threshold frame on every row."""
+    value = one_row_value(thresholds)
+    return df.select("*", *[value.getField(c).alias(c) for c in thresholds.columns])
 
 
 def flag_underperformers(

@@ -18,7 +18,7 @@ from adlens.config import DEFAULTS, Settings
 from adlens.functions.dates import month_key
 from adlens.functions.formatting import fmt, money_label, multiple_label, percent_label
 from adlens.functions.rounding import exact_decimal, rnd, safe_divide, units
-from adlens.operators.scoring import is_underperforming
+from adlens.operators.scoring import is_underperforming, one_row_value
 
 KPI_SCALES = {"ctr": 4, "cvr": 4, "cpc": 2, "cpa": 2, "roas": 2, "roi_pct": 1, "cpm": 2, "revenue_per_click": 2}
 
@@ -174,11 +174,9 @@ def worst_underperformers(master: DataFrame, settings: Settings = DEFAULTS) -> D
 def spend_vs_revenue(master: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per campaign with a channel: spend, revenue, marker size (40 x ROAS,
     NULL ROAS as 1), zone against the break-even and minimum-ROAS lines, and
-    the common axis maximum (a one-row aggregate, broadcast)."""
+    the common axis maximum (a scalar subquery over the same rows)."""
     rows = master.filter(F.col("channel").isNotNull())
-    axis = rows.agg(
-        F.greatest(F.max("total_spend"), F.max("total_revenue")).cast("double").alias("axis_max")
-    )
+    axis = rows.agg(F.greatest(F.max("total_spend"), F.max("total_revenue")).cast("double")).scalar()
     spend, revenue = F.col("total_spend"), F.col("total_revenue")
     zone = (
         F.when(spend.isNull() | revenue.isNull(), F.lit(None).cast("string"))
@@ -186,14 +184,14 @@ def spend_vs_revenue(master: DataFrame, settings: Settings = DEFAULTS) -> DataFr
         .when(revenue < spend * F.lit(settings.min_roas), F.lit("below threshold"))
         .otherwise(F.lit("above threshold"))
     )
-    return rows.crossJoin(F.broadcast(axis)).select(
+    return rows.select(
         "campaign_id",
         "channel",
         "total_spend",
         "total_revenue",
         (F.lit(40.0) * F.coalesce(F.col("roas"), F.lit(1.0))).alias("marker_size"),
         zone.alias("zone"),
-        "axis_max",
+        axis.alias("axis_max"),
     )
 
 
@@ -265,15 +263,19 @@ def _best_and_worst(master: DataFrame, key: str) -> DataFrame:
 def executive_summary(master: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row: best and worst channel and best type by mean ROAS, the
     underperformer count and the wasted spend."""
-    channels = _best_and_worst(master, "channel").select(
-        F.col("best").alias("best_channel"), F.col("worst").alias("worst_channel")
-    )
-    types = _best_and_worst(master, "campaign_type").select(F.col("best").alias("best_type"))
+    channels = one_row_value(_best_and_worst(master, "channel"))
+    types = one_row_value(_best_and_worst(master, "campaign_type"))
     totals = master.agg(
         underperformer_count(settings).alias("underperformers"),
         wasted_spend_total(settings).alias("estimated_waste"),
     )
-    return channels.crossJoin(types).crossJoin(totals)
+    return totals.select(
+        channels.getField("best").alias("best_channel"),
+        channels.getField("worst").alias("worst_channel"),
+        types.getField("best").alias("best_type"),
+        "underperformers",
+        "estimated_waste",
+    )
 
 
 def recommendations(summary: DataFrame) -> DataFrame:

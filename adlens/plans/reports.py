@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from adlens.config import ACTION_MONITOR, ACTION_PAUSE, ACTION_REVIEW, DEFAULTS, MATRIX_CHANNELS, Settings
 from adlens.functions.dates import month_key
 from adlens.functions.rounding import exact_decimal, half_up, ratio_half_up, units
-from adlens.operators.scoring import THRESHOLD_DIGITS, is_underperforming, kpi_thresholds
+from adlens.operators.scoring import THRESHOLD_DIGITS, attach_thresholds, is_underperforming, kpi_thresholds
 
 WHOLE = "decimal(38,0)"
 
@@ -133,13 +133,11 @@ def underperformer_actions(
     on every row), spend at risk and a recommended action."""
     if thresholds is None:
         thresholds = kpi_thresholds(master, settings)
-    t = F.broadcast(
-        thresholds.select(
-            threshold_pct(F.col("ctr_p25")).alias("ctr_threshold_pct"),
-            threshold_pct(F.col("cvr_p25")).alias("cvr_threshold_pct"),
-        )
+    pct = thresholds.select(
+        threshold_pct(F.col("ctr_p25")).alias("ctr_threshold_pct"),
+        threshold_pct(F.col("cvr_p25")).alias("cvr_threshold_pct"),
     )
-    flagged = master.filter(is_underperforming(F.col("underperforming_flags"), settings)).crossJoin(t)
+    flagged = attach_thresholds(master.filter(is_underperforming(F.col("underperforming_flags"), settings)), pct)
     return flagged.select(
         "campaign_id",
         "channel",
@@ -262,14 +260,13 @@ def top_campaigns(master: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     """The k best campaigns by ROAS, with their ROAS quartile among all.
 
     The top k come from a distributed top-k (``TakeOrderedAndProject``); the
-    quartile needs only their positions and the total row count.
+    quartile needs only their positions and the total row count (a scalar
+    subquery).
     """
     order = [F.desc_nulls_last("roas"), F.asc("campaign_id")]
     top = master.orderBy(*order).limit(settings.top_k)
-    total = master.agg(F.count(F.lit(1)).alias("_n"))
-    ranked = top.crossJoin(F.broadcast(total)).withColumn(
-        "_pos", F.row_number().over(Window.orderBy(*order))
-    )
+    total = master.agg(F.count(F.lit(1))).scalar()
+    ranked = top.withColumn("_n", total).withColumn("_pos", F.row_number().over(Window.orderBy(*order)))
     return ranked.select(
         "campaign_id",
         "channel",
