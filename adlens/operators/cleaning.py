@@ -30,7 +30,13 @@ def parse_dates(df: DataFrame, *cols: str) -> DataFrame:
     out = df
     for name in cols:
         if dict(df.dtypes)[name] != "date":
-            out = out.withColumn(name, F.to_date(F.col(name), "yyyy-MM-dd"))
+            text = F.col(name)
+            parsed = F.try_to_date(text, "yyyy-MM-dd")
+            checked = F.when(
+                text.isNotNull() & parsed.isNull(),
+                F.raise_error(F.concat(F.lit(f"malformed date in {name}: "), text)),
+            ).otherwise(parsed)
+            out = out.withColumn(name, checked.cast("date"))
     return out
 
 

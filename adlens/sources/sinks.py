@@ -63,7 +63,7 @@ def to_master_table_types(master: DataFrame) -> DataFrame:
 
     Numbers round half away from zero to the column scale; a text longer
     than its column, a number too large for its type, or a NULL or repeated
-    campaign_id fails the job (ANSI casts raise on overflow).
+    campaign_id fails the job, whatever the session's ANSI setting.
     """
     ordered = master.select(*schemas.MASTER_COLUMNS)
     exact = {"ctr": 4, "cvr": 4, "cpc": 2, "cpa": 2, "roas": 2, "roi_pct": 1, "cpm": 2, "revenue_per_click": 2}
@@ -82,7 +82,11 @@ def to_master_table_types(master: DataFrame) -> DataFrame:
         if name in exact:
             # A KPI double stands for an exact decimal; recover it first.
             col = exact_decimal(col, exact[name])
-        columns.append(col.cast(sql_type.lower()).alias(name))
+        converted = col.try_cast(sql_type.lower())
+        fits = F.when(
+            col.isNotNull() & converted.isNull(), _type_error(f"{name} does not fit {sql_type}")
+        ).otherwise(converted)
+        columns.append(fits.cast(sql_type.lower()).alias(name))
     typed = ordered.select(*columns)
     per_id = Window.partitionBy("campaign_id")
     checked = typed.withColumn(

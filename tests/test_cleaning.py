@@ -107,3 +107,11 @@ def test_read_fails_on_stored_type_mismatch(spark, tmp_path):
     ads(spark, AD_ROWS).withColumn("impressions", F.col("impressions").cast("int")).write.parquet(path)
     with pytest.raises(SchemaMismatchError, match="impressions"):
         read_ad_performance(spark, path)
+
+
+def test_parse_dates_raises_on_malformed_text(spark):
+    df = spark.createDataFrame([("2023-01-05",), (None,)], "d string")
+    assert [r[0] for r in cleaning.parse_dates(df, "d").collect()] == [__import__("datetime").date(2023, 1, 5), None]
+    bad = spark.createDataFrame([("2023-13-45",)], "d string")
+    with pytest.raises(Exception, match="malformed date in d"):
+        cleaning.parse_dates(bad, "d").collect()

@@ -65,3 +65,16 @@ def test_typed_table_fails_without_change(spark, tmp_path, bad):
     with pytest.raises(Exception):
         save_master_table(spark, good.unionByName(master_rows(spark, [bad])), "master_typed_bad", location)
     assert sorted(r[0] for r in spark.table("master_typed_bad").select(F.col("campaign_id")).collect()) == ["A", "B"]
+
+
+def test_typed_table_overflow_fails_without_ansi(spark, tmp_path):
+    location = os.path.join(tmp_path, "typed_no_ansi")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="total_spend does not fit"):
+            save_master_table(
+                spark, master_rows(spark, [{"campaign_id": "A", "total_spend": 10**11}]), "master_no_ansi", location
+            )
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
