@@ -19,6 +19,7 @@ from adlens.functions.dates import month_key
 from adlens.functions.formatting import fmt, money_label, multiple_label, percent_label
 from adlens.functions.rounding import exact_decimal, rnd, safe_divide, units
 from adlens.operators.scoring import is_underperforming, one_row_value
+from adlens.operators.windows import best_and_worst, bottom_k
 
 KPI_SCALES = {"ctr": 4, "cvr": 4, "cpc": 2, "cpa": 2, "roas": 2, "roi_pct": 1, "cpm": 2, "revenue_per_click": 2}
 
@@ -154,10 +155,9 @@ def tier_distribution(master: DataFrame) -> DataFrame:
 
 def worst_underperformers(master: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The k lowest-ROAS campaigns among the underperformers."""
+    flagged = master.filter(is_underperforming(F.col("underperforming_flags"), settings))
     return (
-        master.filter(is_underperforming(F.col("underperforming_flags"), settings))
-        .orderBy(F.asc_nulls_last("roas"), F.asc("campaign_id"))
-        .limit(settings.top_k)
+        bottom_k(flagged, "roas", settings.top_k, tie_breaker="campaign_id")
         .select(
             "campaign_id",
             "channel",
@@ -254,10 +254,7 @@ def _best_and_worst(master: DataFrame, key: str) -> DataFrame:
         .groupBy(key)
         .agg(mean_of("roas").alias("mean_roas"))
     )
-    return means.agg(
-        F.min_by(F.col(key), F.struct(-F.col("mean_roas"), F.col(key))).alias("best"),
-        F.min_by(F.col(key), F.struct(F.col("mean_roas"), F.col(key))).alias("worst"),
-    )
+    return best_and_worst(means, key, "mean_roas")
 
 
 def executive_summary(master: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -22,6 +22,15 @@ from adlens.config import ACTION_MONITOR, ACTION_PAUSE, ACTION_REVIEW, DEFAULTS,
 from adlens.functions.dates import month_key
 from adlens.functions.rounding import exact_decimal, half_up, ratio_half_up, units
 from adlens.operators.scoring import THRESHOLD_DIGITS, attach_thresholds, is_underperforming, kpi_thresholds
+from adlens.operators.windows import (
+    ntile_of_position,
+    order,
+    period_change,
+    rank_desc,
+    running_total,
+    share_of_group,
+    top_k,
+)
 
 WHOLE = "decimal(38,0)"
 
@@ -79,11 +88,6 @@ def kpi_summary(master: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
-def rank_desc(metric: str) -> Column:
-    """Rank with gaps, highest first, NULLs after all others."""
-    return F.rank().over(Window.orderBy(F.desc_nulls_last(metric))).cast("int")
-
-
 def channel_ranking(master: DataFrame) -> DataFrame:
     """Per channel (exact text, NULL its own group): totals, pooled ROAS,
     mean rates and CPA, and ranks by unrounded pooled ROAS and mean CTR."""
@@ -179,40 +183,26 @@ def type_channel_roas_matrix(master: DataFrame) -> DataFrame:
 
 def budget_utilization(master: DataFrame) -> DataFrame:
     """Per campaign: spend against budget, revenue, ROAS, tier, and the
-    running spend within its channel from the best ROAS down.
-
-    The running total is computed on (channel, roas) aggregates, where a
-    ``RANGE`` frame and a ``ROWS`` frame agree, and joined back null-safely.
-    Its window is partitioned by channel and holds one row per distinct ROAS
-    value, so no task receives campaign rows.
-    """
-    by_level = master.groupBy("channel", "roas").agg(F.sum("total_spend").alias("_level_spend"))
-    running = Window.partitionBy("channel").orderBy(F.desc_nulls_last("roas")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    cumulative = by_level.select(
-        F.col("channel").alias("_channel"),
-        F.col("roas").alias("_roas"),
-        half_up(F.sum("_level_spend").over(running), 0).cast(WHOLE).alias("cumulative_spend_by_channel"),
-    )
-    joined = master.join(
-        cumulative,
-        master["channel"].eqNullSafe(cumulative["_channel"]) & master["roas"].eqNullSafe(cumulative["_roas"]),
-        "left",
-    )
+    running spend within its channel from the best ROAS down (tied ROAS
+    share one total)."""
+    with_running = running_total(master, "total_spend", "channel", "roas", "_running_spend")
     utilization = ratio_half_up(units(F.col("total_spend"), 2) * F.lit(100), units(F.col("budget_usd"), 2), 1)
-    return joined.select(
+    return order(
+        with_running.select(
+            "campaign_id",
+            "campaign_name",
+            "channel",
+            "budget_usd",
+            half_up(F.col("total_spend"), 0).cast(WHOLE).alias("actual_spend"),
+            utilization.cast("double").alias("budget_utilization_pct"),
+            half_up(F.col("total_revenue"), 0).cast(WHOLE).alias("revenue"),
+            "roas",
+            "performance_tier",
+            half_up(F.col("_running_spend"), 0).cast(WHOLE).alias("cumulative_spend_by_channel"),
+        ),
+        ("budget_utilization_pct", "desc"),
         "campaign_id",
-        "campaign_name",
-        "channel",
-        "budget_usd",
-        half_up(F.col("total_spend"), 0).cast(WHOLE).alias("actual_spend"),
-        utilization.cast("double").alias("budget_utilization_pct"),
-        half_up(F.col("total_revenue"), 0).cast(WHOLE).alias("revenue"),
-        "roas",
-        "performance_tier",
-        "cumulative_spend_by_channel",
-    ).orderBy(F.desc_nulls_last("budget_utilization_pct"), F.asc("campaign_id"))
+    )
 
 
 def monthly_trend(master: DataFrame) -> DataFrame:
@@ -226,8 +216,7 @@ def monthly_trend(master: DataFrame) -> DataFrame:
         mean_kpi_pct("ctr", 4).alias("avg_ctr_pct"),
         F.sum("total_revenue").alias("_revenue"),
     )
-    previous = F.lag("_revenue").over(Window.orderBy(F.asc_nulls_last("month")))
-    delta = F.col("_revenue") - previous
+    _, delta, percent = period_change("_revenue", "month")
     return per_month.select(
         "month",
         "campaigns_started",
@@ -236,26 +225,10 @@ def monthly_trend(master: DataFrame) -> DataFrame:
         "monthly_roas",
         "avg_ctr_pct",
         half_up(delta, 0).cast(WHOLE).alias("mom_revenue_delta"),
-        ratio_half_up(units(delta, 2) * F.lit(100), units(previous, 2), 1).cast("double").alias("mom_change_pct"),
+        percent.cast("double").alias("mom_change_pct"),
     ).orderBy(F.asc_nulls_last("month"))
 
 
-def ntile_of_position(position: Column, total: Column, buckets: int = 4) -> Column:
-    """``NTILE(buckets)`` of row ``position`` (1-based) among ``total`` rows.
-
-    With ``a = n div k`` and ``m = n mod k``, the first ``m`` buckets hold
-    ``a + 1`` rows and the rest ``a``.  Computing the bucket from the count
-    avoids a window over all rows in one partition.
-    """
-    k = F.lit(buckets)
-    a = F.floor(total / k).cast("long")
-    m = (total % k).cast("long")
-    big = m * (a + 1)
-    first = F.floor((position - 1) / (a + 1)) + 1
-    rest = m + F.floor(F.try_divide((position - 1 - big).cast("double"), a.cast("double"))) + 1
-    return F.when(position <= big, first).otherwise(rest).cast("int")
-
-
 def top_campaigns(master: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The k best campaigns by ROAS, with their ROAS quartile among all.
 
@@ -263,10 +236,10 @@ def top_campaigns(master: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     quartile needs only their positions and the total row count (a scalar
     subquery).
     """
-    order = [F.desc_nulls_last("roas"), F.asc("campaign_id")]
-    top = master.orderBy(*order).limit(settings.top_k)
+    top = top_k(master, "roas", settings.top_k, tie_breaker="campaign_id")
     total = master.agg(F.count(F.lit(1))).scalar()
-    ranked = top.withColumn("_n", total).withColumn("_pos", F.row_number().over(Window.orderBy(*order)))
+    position = F.row_number().over(Window.orderBy(F.desc_nulls_last("roas"), F.asc("campaign_id")))
+    ranked = top.withColumn("_n", total).withColumn("_pos", position)
     return ranked.select(
         "campaign_id",
         "channel",
@@ -293,8 +266,7 @@ def region_channel_spend(master: DataFrame) -> DataFrame:
         mean_roas_where(None).alias("avg_roas"),
         F.sum("total_spend").alias("_spend"),
     )
-    region_spend = F.sum("_spend").over(Window.partitionBy("region"))
-    share = ratio_half_up(units(F.col("_spend"), 2) * F.lit(100), units(region_spend, 2), 1)
+    share = share_of_group("_spend", "region", 1)
     return pairs.select(
         "region",
         "channel",

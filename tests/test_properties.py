@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from adlens.functions import ratio_half_up, rnd
-from adlens.plans.reports import ntile_of_position
+from adlens.operators.windows import ntile_of_position
 
 finite = st.floats(min_value=-1e9, max_value=1e9, allow_nan=False, allow_infinity=False)
 
