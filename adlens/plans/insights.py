@@ -11,6 +11,8 @@ not depend on row order or partitioning.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -180,8 +182,8 @@ def spend_vs_revenue(master: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     spend, revenue = F.col("total_spend"), F.col("total_revenue")
     zone = (
         F.when(spend.isNull() | revenue.isNull(), F.lit(None).cast("string"))
-        .when(revenue < spend * F.lit(settings.break_even_roas), F.lit("below break-even"))
-        .when(revenue < spend * F.lit(settings.min_roas), F.lit("below threshold"))
+        .when(revenue < spend * _exact(settings.break_even_roas), F.lit("below break-even"))
+        .when(revenue < spend * _exact(settings.min_roas), F.lit("below threshold"))
         .otherwise(F.lit("above threshold"))
     )
     return rows.select(
@@ -195,6 +197,11 @@ def spend_vs_revenue(master: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     )
 
 
+def _exact(multiple: float) -> Column:
+    """A ROAS multiple as an exact decimal, so money compares without rounding."""
+    return F.lit(Decimal(str(multiple)))
+
+
 def observed_types(frame: DataFrame) -> list[str]:
     """Sorted distinct non-NULL campaign types of a frame (a small list)."""
     rows = frame.filter(F.col("campaign_type").isNotNull()).select("campaign_type").distinct().collect()
