@@ -22,6 +22,7 @@ from adlens.operators.kpis import compute_kpis
 from adlens.operators.quality import validate
 from adlens.operators.rollups import aggregate_daily, attach_totals, rollup_ads, rollup_conversions
 from adlens.operators.scoring import flag_underperformers
+from adlens.session import has_checkpoint_root
 from adlens.sources.readers import Sources, extract
 from adlens.sources.sinks import write_master_csv
 
@@ -53,10 +54,11 @@ def master_from_cleaned(cleaned: Cleaned, settings: Settings = DEFAULTS, materia
     is read twice (once for the quantiles, once for the flags).  With
     ``materialize`` the KPI frame is checkpointed to the shared checkpoint
     folder first, so the daily facts are scanned and shuffled once and the
-    lineage is cut; otherwise the plan stays lazy and recomputes it.
+    lineage is cut; otherwise, or when the session names no checkpoint
+    folder, the plan stays lazy and recomputes it.
     """
     kpis = kpis_from_cleaned(cleaned)
-    if materialize:
+    if materialize and has_checkpoint_root(kpis.sparkSession):
         kpis = kpis.checkpoint(eager=True)
     return flag_underperformers(kpis, settings).select(*schemas.MASTER_COLUMNS)
 

@@ -8,6 +8,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def has_checkpoint_root(spark: SparkSession) -> bool:
+    """Whether the session names a checkpoint folder."""
+    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
