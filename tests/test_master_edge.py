@@ -123,3 +123,25 @@ def test_equal_ctrs_flag_nobody(spark):
     conv = [(f"C{i}", D(2023, 1, 1), 1, 100, 100) for i in range(5)]
     m = build_master(sources(spark, rows, facts, conv))
     assert m.filter(F.col("flag_low_ctr") | F.col("flag_low_cvr")).count() == 0
+
+
+def test_kpis_of_known_totals(spark):
+    from decimal import Decimal
+
+    from adlens.operators.kpis import compute_kpis
+
+    df = spark.createDataFrame(
+        [(142446, 1422, Decimal("6844.18"), 134, Decimal("16245.33"))],
+        "total_impressions long, total_clicks long, total_spend decimal(28,2), total_conversions long, "
+        "total_revenue decimal(28,2)",
+    )
+    row = compute_kpis(df).first()
+    assert (row["ctr"], row["cvr"], row["cpc"], row["cpa"]) == (0.01, 0.0942, 4.81, 51.08)
+    assert (row["roas"], row["roi_pct"], row["cpm"], row["revenue_per_click"]) == (2.37, 137.4, 48.05, 11.42)
+
+
+def test_threshold_interpolates_a_quarter_of_the_way(spark):
+    # 50 values: the 25th percentile sits at position 12.25, between 0.033 and 0.0335.
+    values = [0.01 + i * 0.0001 for i in range(12)] + [0.033, 0.0335] + [0.05 + i * 0.001 for i in range(36)]
+    df = spark.createDataFrame([(v, v) for v in values], "ctr double, cvr double")
+    assert kpi_thresholds(df).first()["ctr_p25"] == 0.033125

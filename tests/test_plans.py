@@ -74,3 +74,25 @@ def test_approx_thresholds_stay_within_rank_error(spark, data_dir):
         rank = sum(1 for v in values if v <= approx[f"{col}_p25"])
         assert approx[f"{col}_p25"] in values
         assert abs(rank - 0.25 * n) <= 0.01 * n + (values.count(approx[f"{col}_p25"]))
+
+
+def test_last_running_total_equals_channel_spend(spark, data_dir):
+    from adlens.plans import reports
+
+    master = jobs.campaign_master(spark, os.path.join(data_dir, "sf0.01"))
+    running = reports.budget_utilization(master).groupBy("channel").agg(
+        F.max("cumulative_spend_by_channel").alias("last")
+    )
+    spend = master.groupBy("channel").agg(F.round(F.sum("total_spend"), 0).alias("spend"))
+    joined = running.join(spend, running["channel"].eqNullSafe(spend["channel"]))
+    assert joined.filter(~F.col("last").eqNullSafe(F.col("spend"))).count() == 0
+    assert joined.count() == master.select("channel").distinct().count()
+
+
+def test_region_shares_add_up_to_100(spark, data_dir):
+    from adlens.plans import reports
+
+    shares = reports.region_channel_spend(jobs.campaign_master(spark, os.path.join(data_dir, "sf0.01")))
+    totals = shares.groupBy("region").agg(F.sum("pct_of_region_spend").alias("t")).collect()
+    for row in totals:
+        assert abs(row["t"] - 100.0) < 0.05 * 20
