@@ -58,21 +58,15 @@ def ratio_half_up(numerator_units: Column, denominator_units: Column, digits: in
     """``numerator / denominator`` rounded half away from zero to ``digits``
     places, computed exactly from integer operands.
 
-    With ``n`` and ``d > 0`` integers, the result in units of 10^-digits is
-    ``sign(n) * ((2 * |n| * 10^digits + d) div (2 * d))``.  NULL when the
-    denominator is zero or NULL.  Returns ``decimal(38, digits)``.
+    With integers ``n`` and ``d``, the result in units of 10^-digits is
+    ``sign(n / d) * ((2 * |n| * 10^digits + |d|) div (2 * |d|))``.  NULL when
+    the denominator is zero or NULL.  Returns ``decimal(38, digits)``.
     """
     n = numerator_units.cast("decimal(38,0)")
-    d = denominator_units.cast("decimal(38,0)")
-    flip = F.when(d < 0, F.lit(-1)).otherwise(F.lit(1)).cast("decimal(1,0)")
-    n_pos = (n * flip).cast("decimal(38,0)")
-    d_pos = F.abs(d).cast("decimal(38,0)")
-    scale = F.lit(Decimal(10) ** digits).cast(f"decimal({digits + 1},0)")
-    two = F.lit(2).cast("decimal(1,0)")
-    top = (two * F.abs(n_pos) * scale + d_pos).cast("decimal(38,0)")
-    bottom = (two * d_pos).cast("decimal(38,0)")
-    magnitude = F.call_function("div", top, bottom).cast("decimal(38,0)")
-    signed = F.when(n_pos < 0, -magnitude).otherwise(magnitude)
-    step = F.lit(Decimal(1).scaleb(-digits)).cast(f"decimal({digits + 1},{digits})")
-    value = (signed * step).cast(f"decimal(38,{digits})")
-    return F.when(d != 0, value)
+    d = F.abs(denominator_units.cast("decimal(38,0)"))
+    top = F.abs(n) * F.lit(2 * 10**digits) + d
+    magnitude = F.call_function("div", top, d * F.lit(2))
+    negative = (n < 0) != (denominator_units < 0)
+    signed = F.when(negative, -magnitude).otherwise(magnitude)
+    step = F.lit(Decimal(1).scaleb(-digits))
+    return F.when(d != 0, (signed * step).cast(f"decimal(38,{digits})"))
