@@ -66,3 +66,22 @@ def test_etl_stage_counts_equal_direct_counts(spark, data_dir, tmp_path):
     direct = stage_counts(extract(spark, src_dir))
     assert sorted(map(tuple, result.stage_counts.collect())) == sorted(map(tuple, direct.collect()))
     assert [c[1] for c in result.checks] == ["PASS"] * 6
+
+
+def test_csv_source_fails_fast_on_a_bad_value(spark, tmp_path):
+    from adlens.sources.readers import read_campaigns
+
+    path = os.path.join(tmp_path, "campaigns.csv")
+    with open(path, "w") as f:
+        # Made-up rows; the second budget is not a number.
+        f.write("campaign_id,campaign_name,channel,campaign_type,region,start_date,end_date,budget_usd\n")
+        f.write('C1," Spring, ""Big"" ",Email,Loyalty,North,2023-01-01,2023-01-11,5000.00\n')
+        f.write("C2,Summer,Email,Loyalty,North,2023-01-01,2023-01-11,lots\n")
+    with pytest.raises(Exception):
+        read_campaigns(spark, path, fmt="csv").collect()
+    good = os.path.join(tmp_path, "good.csv")
+    with open(good, "w") as f:
+        f.write("campaign_id,campaign_name,channel,campaign_type,region,start_date,end_date,budget_usd\n")
+        f.write('C1," Spring, ""Big"" ",Email,Loyalty,North,2023-01-01,2023-01-11,5000.00\n')
+    row = read_campaigns(spark, good, fmt="csv").first()
+    assert row["campaign_name"] == ' Spring, "Big" ' and str(row["budget_usd"]) == "5000.00"
