@@ -16,6 +16,7 @@ ODD_NAMES = [
     "Réduction été — 夏のセール",
     None,
     "back\\slash; semi",
+    "two\nlines",
 ]
 
 
