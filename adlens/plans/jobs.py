@@ -9,12 +9,14 @@ checkpoint folder of the session unless given another location.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.config import DEFAULTS, Settings
 from adlens.operators import calendar, cleaning, kpis, quality, rollups, scoring
 from adlens.plans import insights, master, reports, segments
-from adlens.session import scratch_path
+from adlens.session import checkpoint_root, scratch_path
 from adlens.sources import readers, sinks
 
 
@@ -142,7 +144,10 @@ def run_master_csv_roundtrip(spark: SparkSession, input_dir: str, output_path: s
 def run_campaign_master_table(
     spark: SparkSession, input_dir: str, table: str = "campaign_master", location: str | None = None
 ) -> DataFrame:
-    return sinks.save_master_table(spark, campaign_master(spark, input_dir), table, location)
+    """Store the master in the typed table; by default the table's files live
+    in a fixed folder under the shared checkpoint root."""
+    where = location or os.path.join(checkpoint_root(spark), "adlens", "tables", table)
+    return sinks.save_master_table(spark, campaign_master(spark, input_dir), table, where)
 
 
 # Calendar ------------------------------------------------------------------
