@@ -61,7 +61,7 @@ def mean_kpi(col: str, scale: int, digits: int) -> Column:
 
 def unrounded_mean(col: str, scale: int) -> Column:
     """Mean of a KPI as the double nearest the exact mean (for ranking)."""
-    return _sum_units(col, scale).cast("double") / (F.count(F.col(col)) * F.lit(float(10**scale)))
+    return F.try_divide(_sum_units(col, scale).cast("double"), F.count(F.col(col)) * F.lit(float(10**scale)))
 
 
 def money_h0(col: str) -> Column:

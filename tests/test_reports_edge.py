@@ -192,3 +192,19 @@ def test_segment_performance_collapses_resent_rows(spark):
     assert (hv["campaigns"], hv["audience_size"], float(hv["targeted_spend"])) == (2, 1500, 50.0)
     assert (hv["pooled_roas"], hv["avg_roas"], hv["underperformers"], hv["underperformer_pct"]) == (2.0, 2.0, 1, 50.0)
     assert got["lapsed "]["campaigns"] == 1
+
+
+def test_channel_whose_campaigns_have_no_kpis(spark):
+    m = master_rows(
+        spark,
+        [
+            {"campaign_id": "A"},
+            {"campaign_id": "B", "channel": "Email ", "ctr": None, "cvr": None, "cpa": None, "roas": None,
+             "total_spend": None, "total_revenue": None},
+        ],
+    )
+    got = {r["channel"]: r for r in reports.channel_ranking(m).collect()}
+    assert got["Email "]["ctr_rank"] == 2 and got["Email "]["avg_ctr_pct"] is None and got["Email "]["roas"] is None
+    assert {r["channel"] for r in insights.channel_comparison(m).collect()} == {"Email", "Email "}
+    assert reports.type_channel_roas_matrix(m).count() == 1
+    assert reports.region_channel_spend(m).count() == 2
