@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.config import DEFAULTS, Settings
-from adlens.operators import calendar, cleaning, kpis, quality, rollups, scoring
+from adlens.operators import arrivals, calendar, cleaning, kpis, quality, rollups, scoring
 from adlens.plans import insights, master, reports, segments
 from adlens.session import checkpoint_root, scratch_path
 from adlens.sources import readers, sinks
@@ -67,6 +67,11 @@ def run_ad_row_rejects(spark: SparkSession, input_dir: str) -> DataFrame:
     return cleaning.ad_row_rejects(_sources(spark, input_dir).ad_performance)
 
 
+def run_arrival_lag(spark: SparkSession, input_dir: str) -> DataFrame:
+    src = _sources(spark, input_dir)
+    return arrivals.arrival_lag(src.ad_performance, src.conversions)
+
+
 def run_duplicate_campaigns(spark: SparkSession, input_dir: str) -> DataFrame:
     return cleaning.duplicate_campaigns(_sources(spark, input_dir).campaigns)
 

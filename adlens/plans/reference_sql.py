@@ -31,7 +31,7 @@ MASTER_STEPS = (
     "campaign_calendar",
 )
 
-STANDALONE_STEPS = ("ad_row_rejects", "duplicate_campaigns", "budget_pacing")
+STANDALONE_STEPS = ("ad_row_rejects", "duplicate_campaigns", "budget_pacing", "arrival_lag")
 
 
 def _read(path: Path) -> str:

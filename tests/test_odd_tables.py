@@ -10,7 +10,7 @@ from adlens.plans.reference_sql import reference_sql
 from .helpers import assert_same_rows
 
 NAMES = ["duplicate_campaigns", "clean_ads", "ad_row_rejects", "clean_conversions", "rollup_ads", "rollup_conversions",
-         "aggregate_daily", "read_campaigns", "read_audience_segments"]
+         "aggregate_daily", "read_campaigns", "read_audience_segments", "arrival_lag"]
 
 
 @pytest.mark.parametrize("name", NAMES)
