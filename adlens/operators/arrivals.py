@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.functions.rounding import rnd
-from adlens.operators.windows import order
 
 # Lag buckets in whole days between the fact's date and its arrival date,
 # as (label, lowest lag, highest lag); the last bucket is open-ended.
@@ -41,7 +40,8 @@ def arrival_lag(ads: DataFrame, conversions: DataFrame) -> DataFrame:
     revenue as stored) and each bucket's share of its source's rows.
 
     Raw rows are counted as stored, repeats included: the audit is about
-    what arrived, before any cleaning.
+    what arrived, before any cleaning.  Rows are presented by source, then
+    from the earliest bucket to the latest.
     """
     ad_rows = ads.select(
         F.lit("ad_performance").alias("source"),
@@ -62,10 +62,8 @@ def arrival_lag(ads: DataFrame, conversions: DataFrame) -> DataFrame:
         )
     )
     source_rows = F.sum("rows").over(Window.partitionBy("source"))
-    return order(
-        per_bucket.select(
-            "source", "lag", "rows", "amount", rnd(F.lit(100.0) * F.col("rows") / source_rows, 2).alias("pct_rows")
-        ),
-        "source",
-        "lag",
-    )
+    labels = ["before date"] + [label for label, _, _ in LAG_BUCKETS] + ["no date"]
+    position = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("lag"))
+    return per_bucket.select(
+        "source", "lag", "rows", "amount", rnd(F.lit(100.0) * F.col("rows") / source_rows, 2).alias("pct_rows")
+    ).orderBy("source", position)
