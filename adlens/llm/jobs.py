@@ -11,12 +11,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import bpe, quality, simhash, toxicity
+from adlens.llm import (
+    bpe,
+    nearest,
+    packing,
+    personal_data,
+    quality,
+    secret_scan,
+    simhash,
+    token_store,
+    toxicity,
+    vector_duplicates,
+)
 from adlens.llm.texts import split_remainder, tokenizer_file
+from adlens.session import scratch_path
 
 TOXIC_FROM, GOOD_FROM = 0.3, 0.5
 TOXICITY_FOLDS, TOXICITY_TEST_FOLD = 4, 2
 QUALITY_FOLDS, QUALITY_TEST_FOLD = 3, 1
+QUERY_EVERY, NEIGHBOURS, SAME_VECTOR = 100, 10, 0.93
+SEQUENCE_END, DOCUMENT_END = 0, 2
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
 
 
@@ -77,3 +91,51 @@ def run_quality(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"),
     )
+
+
+def run_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Find personal data in every document, plain and disguised."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
+    counts = [f"n_{kind}" for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2("plain_spans", 256).alias("base_sha256"), "spans")
+
+
+def run_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack every document into as few training sequences as possible."""
+    return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file(BYTE_BPE), SEQUENCE_END)
+
+
+def run_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Find secrets in every document, by their shape and by their randomness."""
+    docs = read_table(spark, folder, "documents")
+    found = secret_scan.find_secrets(docs, secret_scan.fit_random_strings(docs))
+    counts = [f"n_{kind}" for kind in secret_scan.KINDS]
+    return found.select("doc_id", *counts, F.sha2("known_spans", 256).alias("base_sha256"), "spans")
+
+
+def run_token_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's token ids to a compressed store and report what is read back."""
+    path = scratch_path(spark, "token-store")
+    token_store.write_token_store(read_table(spark, folder, "documents"), tokenizer_file(BYTE_BPE), DOCUMENT_END, path)
+    stored = token_store.read_token_store(spark, path).select(
+        "doc_id",
+        "range",
+        "shard",
+        "start",
+        F.expr("octet_length(ids) div 4").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
+    return stored.join(token_store.shard_starts(spark, path), ["range", "shard"]).select(
+        "doc_id", (F.col("shard_start") + F.col("start")).alias("start"), "n_tokens", "ids_crc32"
+    )
+
+
+def run_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the nearest vectors of every hundredth vector among all others."""
+    asks = F.col("vec_id") % QUERY_EVERY == 0
+    return nearest.nearest_vectors(read_table(spark, folder, "embeddings"), asks, NEIGHBOURS)
+
+
+def run_vector_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group near-duplicate vectors of the same label."""
+    return vector_duplicates.near_duplicate_vectors(read_table(spark, folder, "embeddings"), SAME_VECTOR)

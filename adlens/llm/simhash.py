@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from adlens.llm.components import connected_components
 from adlens.llm.staging import stage
 from adlens.llm.texts import map_texts
-from adlens.llm.tiles import TILE_KEYS, spread
+from adlens.llm.tiles import TILE_KEYS, merge_groups, spread
 
 SHINGLE_WORDS, MAX_DISTANCE = 4, 4
 GROUP_ROWS, TILE_ROWS, QUERY_ROWS = 512, 2048, 256
@@ -117,13 +117,7 @@ def group_rows(prints: np.ndarray, max_distance: int) -> np.ndarray:
     first = np.arange(len(prints))
     for start in range(0, len(prints), QUERY_ROWS):
         query, row = near_rows(prints, prints[start : start + QUERY_ROWS], max_distance)
-        apart = query + start != row
-        query, row = query[apart], row[apart]
-        cuts = np.flatnonzero(np.diff(query)) + 1
-        for q, near in zip(query[np.append(0, cuts)] if len(query) else [], np.split(row, cuts), strict=False):
-            met = np.unique(first[np.append(near, q + start)])
-            if len(met) > 1:
-                first[np.isin(first, met)] = met[0]
+        merge_groups(first, query + start, row)
     return first
 
 

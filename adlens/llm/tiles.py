@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,3 +30,20 @@ def spread(rows: DataFrame, group: list[str], by: str, most: int) -> DataFrame:
         .withColumn("tile_col", F.greatest("part", "_other"))
         .drop("_other", "parts")
     )
+
+
+def merge_groups(first: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Merge the groups of linked rows ``a[i]`` and ``b[i]``; ``a`` is in ascending order.
+
+    ``first`` holds each row's group, named by its least row, and is changed
+    in place.
+    """
+    apart = a != b
+    a, b = a[apart], b[apart]
+    if not len(a):
+        return
+    cuts = np.flatnonzero(np.diff(a)) + 1
+    for row, near in zip(a[np.append(0, cuts)], np.split(b, cuts), strict=True):
+        met = np.unique(first[np.append(near, row)])
+        if len(met) > 1:
+            first[np.isin(first, met)] = met[0]
