@@ -26,18 +26,28 @@ class ByteTokens:
         self.begins_with_space[[i for t, i in vocab.items() if t[0] == "Ġ"]] = True
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
-        self.openings: dict[str, bytes] = {}
+        self.openings = {"": b""}
+
+    def _ids(self, text: str) -> np.ndarray:
+        # The batch call leaves out character offsets, which nothing here needs.
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return self._ids(text).tobytes()
 
-    def _separable(self, piece: str) -> bool:
-        return piece != "" and not piece[-1].isspace() and not any(s in piece for s in self.special)
+    def _separable(self, pieces: set[str]) -> list[str]:
+        """The pieces whose ids do not depend on their neighbours."""
+        found = [p for p in pieces if p and not p[-1].isspace()]
+        together = " ".join(found)
+        for special in self.special:
+            if special in together:
+                found = [p for p in found if special not in p]
+        return found
 
     def _learn(self, pieces: list[str]) -> None:
         if not pieces:
             return
-        ids = np.array(self.tokenizer.encode(" " + " ".join(pieces), add_special_tokens=False).ids, "<u4")
+        ids = self._ids(" " + " ".join(pieces))
         starts = np.flatnonzero(self.begins_with_space[ids])
         if len(starts) == len(pieces):
             parts, cuts = ids.tobytes(), (starts * 4).tolist()
@@ -51,14 +61,14 @@ class ByteTokens:
         """Ids of each whole text, as little-endian unsigned 32-bit integers."""
         if len(self.known) > MAX_KNOWN_PIECES:
             self.known.clear()
-            self.openings.clear()
+            self.openings = {"": b""}
         cut = [t.split(" ") for t in texts]
         met = set().union(*(c[1:] for c in cut)) if cut else set()
-        self._learn([p for p in met.difference(self.known) if self._separable(p)])
+        self._learn(self._separable(met.difference(self.known)))
+        openings = {c[0] for c in cut}.difference(self.openings)
+        self.openings.update((p, self._whole(p)) for p in self._separable(openings))
         made = []
         for text, (opening, *rest) in zip(texts, cut, strict=True):
-            if opening not in self.openings and (opening == "" or self._separable(opening)):
-                self.openings[opening] = self._whole(opening)
             try:
                 made.append(b"".join([self.openings[opening], *map(self.known.__getitem__, rest)]))
             except KeyError:

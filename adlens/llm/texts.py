@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 SLICE_CHARS = 4_000_000
 SLICE_ROWS = 512
 
-TextFunction = Callable[[list[str]], Sequence[Sequence]]
+TextFunction = Callable[..., Sequence[Sequence]]
 
 
 def slices(texts: list[str]) -> Iterator[tuple[int, int]]:
@@ -39,11 +39,13 @@ def map_texts(
     text_col: str,
     load: Callable[[], TextFunction],
     fields: Sequence[T.StructField],
+    with_kept: bool = False,
 ) -> DataFrame:
     """``keep`` columns plus ``fields`` computed from each row's whole text.
 
     ``load`` runs once per task and returns a function from a list of texts
-    to one list of values per field. A null text counts as an empty one.
+    to one list of values per field; with ``with_kept`` the function also gets
+    the kept columns as Arrow arrays. A null text counts as an empty one.
     """
     schema = T.StructType([*(docs.schema[c] for c in keep), *fields])
     types = [_arrow_type(f.dataType) for f in fields]
@@ -54,8 +56,9 @@ def map_texts(
         for batch in batches:
             texts = [t or "" for t in batch.column(len(keep)).to_pylist()]
             for start, end in slices(texts):
-                made = [pa.array(v, type=t) for v, t in zip(apply(texts[start:end]), types, strict=True)]
                 kept = [batch.column(i).slice(start, end - start) for i in range(len(keep))]
+                values = apply(texts[start:end], kept) if with_kept else apply(texts[start:end])
+                made = [pa.array(v, type=t) for v, t in zip(values, types, strict=True)]
                 yield pa.RecordBatch.from_arrays([*kept, *made], names=names)
 
     text = F.col(text_col).cast("string").alias(fresh_name(docs, "text_in"))

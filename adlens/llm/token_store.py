@@ -71,30 +71,23 @@ def write_token_store(
     bounds = docs.agg(F.percentile_approx(F.col(id_col).cast("long"), shares, 20 * ranges)).first()[0] if shares else []
     bounds = np.unique(np.array(bounds or [], np.int64))
 
-    fields = [T.StructField("frame", T.BinaryType()), T.StructField("n", T.LongType())]
-
-    def apply_frames():
+    def load_frames():
         encode_all, packer = load(), zstandard.ZstdCompressor(level=3, dict_data=_dictionary(content))
 
-        def apply(texts: list[str]):
+        def apply(texts: list[str], kept: list[pa.Array]):
             arrays = encode_all(texts)[0]
-            return [packer.compress(a) for a in arrays], [len(a) // width for a in arrays]
+            ids = kept[0].fill_null(np.iinfo(np.int64).min).to_numpy()
+            return [packer.compress(a) for a in arrays], [len(a) // width for a in arrays], np.searchsorted(bounds, ids)
 
         return apply
 
-    frames = map_texts(docs.withColumn(id_col, F.col(id_col).cast("long")), [id_col], text_col, apply_frames, fields)
-    with_range = T.StructType([*frames.schema.fields, T.StructField("range", T.IntegerType())])
-    dealt = frames.mapInArrow(lambda batches: (_with_range(b, bounds) for b in batches), with_range)
+    fields = [T.StructField("frame", T.BinaryType()), T.StructField("n", T.LongType()), T.StructField("range", T.LongType())]
+    with_long_id = docs.select(F.col(id_col).cast("long").alias(id_col), F.col(text_col).alias("_text"))
+    dealt = map_texts(with_long_id, [id_col], "_text", load_frames, fields, with_kept=True)
     ordered = dealt.repartition("range").sortWithinPartitions("range", id_col)
     ordered.mapInArrow(lambda batches: _shards(batches, mark, width), SHARD_SCHEMA).write.parquet(f"{path}/shards")
 
 
-def _with_range(batch: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
-    ids = batch.column(0).fill_null(np.iinfo(np.int64).min).to_numpy()
-    found = pa.array(np.searchsorted(bounds, ids).astype(np.int32))
-    return pa.RecordBatch.from_arrays([*batch.columns, found], names=[*batch.schema.names, "range"])
-
-
 def _shards(batches: Iterator[pa.RecordBatch], mark: str, width: int) -> Iterator[pa.RecordBatch]:
     """Shard rows of documents sorted by range and id; a shard ends with its range or at SHARD_BYTES."""
     schema = pa.schema(
