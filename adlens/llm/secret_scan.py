@@ -22,7 +22,7 @@ from adlens.llm.texts import map_texts
 KINDS = ("assign", "access", "hex")
 ADDED_KIND = "random"
 MAX_SAMPLE = 5_000
-MIN_RATIO = 1.5
+MIN_RATIO, FALLBACK = 1.5, 20.0
 Span = tuple[str, int, int]
 
 _ASSIGN = re.compile(
@@ -59,13 +59,15 @@ class RandomStringModel:
 
 
 def from_counts(counts: np.ndarray) -> RandomStringModel:
-    """The models of pair counts (ordinary, random), with one count added everywhere.
+    """The models of pair counts (ordinary, random).
 
-    Without samples of both kinds nothing looks random.
+    Pairs not seen often fall back on how common the second character is
+    in strings of that label. Without samples of both kinds nothing looks random.
     """
     if not counts[0].any() or not counts[1].any():
         return RandomStringModel(np.full((SYMBOLS, SYMBOLS), -1.0))
-    smooth = counts + 1.0
+    common = counts.sum(axis=1, keepdims=True) + 1.0
+    smooth = counts + FALLBACK * common / common.sum(axis=2, keepdims=True)
     ordinary, random = np.log(smooth / smooth.sum(axis=2, keepdims=True))
     return RandomStringModel(random - ordinary)
 

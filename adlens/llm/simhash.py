@@ -68,7 +68,8 @@ def agreement_masks(rows: int, max_distance: int, group_rows: int = GROUP_ROWS)
         blocks = np.array_split(np.arange(64), max_distance + equal)
         if equal * len(blocks[-1]) >= need or len(blocks[-1]) < 4:
             break
-    return [sum(1 << int(bit) for bit in np.concatenate(c)[:need]) for c in combinations(blocks, equal)]
+    masks = (sum(1 << int(bit) for bit in np.concatenate(c)[:need]) for c in combinations(blocks, equal))
+    return list(dict.fromkeys(masks))
 
 
 def near_rows(prints: np.ndarray, queries: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
