@@ -1,7 +1,7 @@
 """Row-level cleaning of the three sources that feed the master.
 
-All rules are narrow projections and filters, so Catalyst pushes the
-predicates into the Parquet scan and fuses them into one codegen stage.
+All rules are narrow projections and filters.  Comparisons of stored columns
+reach the Parquet scan; the rule on the computed rate runs right above it.
 No cleaner removes duplicate rows: a re-sent row counts as often as it
 arrives.
 """
@@ -48,14 +48,9 @@ def with_duration(df: DataFrame) -> DataFrame:
     return df.withColumn("duration_days", F.datediff("end_date", "start_date").cast("int"))
 
 
-def funded(budget: Column) -> Column:
-    """A campaign is funded when its budget is positive; NULL budgets are not."""
-    return F.coalesce(budget > 0, F.lit(False))
-
-
 def keep_funded(df: DataFrame) -> DataFrame:
-    """Keep campaigns whose ``budget_usd`` is greater than zero."""
-    return df.filter(funded(F.col("budget_usd")))
+    """Keep campaigns whose ``budget_usd`` is greater than zero (NULLs drop)."""
+    return df.filter(F.col("budget_usd") > 0)
 
 
 def duplicate_campaigns(campaigns: DataFrame) -> DataFrame:
@@ -93,10 +88,16 @@ def assert_unique_campaigns(df: DataFrame) -> DataFrame:
 
 
 def raise_on_duplicates(campaigns: DataFrame, limit: int = 20) -> None:
-    """Eager form of the uniqueness assertion: raise naming the repeated IDs."""
-    found = [r["campaign_id"] for r in duplicate_campaigns(campaigns).orderBy("campaign_id").limit(limit).collect()]
+    """Eager form of the uniqueness assertion.
+
+    Raises with the number of repeated IDs and the first ``limit`` of them.
+    """
+    repeated = duplicate_campaigns(campaigns)
+    found = [r["campaign_id"] for r in repeated.orderBy("campaign_id").limit(limit).collect()]
     if found:
-        raise DuplicateCampaignError(DUPLICATE_MESSAGE + ", ".join(str(x) for x in found))
+        total = len(found) if len(found) < limit else repeated.count()
+        named = ", ".join(str(x) for x in found) + (", ..." if total > len(found) else "")
+        raise DuplicateCampaignError(f"{DUPLICATE_MESSAGE}{named} ({total} in all)")
 
 
 def clean_campaigns(campaigns: DataFrame) -> DataFrame:
@@ -116,9 +117,7 @@ def with_daily_ctr(df: DataFrame) -> DataFrame:
 
 def keep_delivered(df: DataFrame) -> DataFrame:
     """Keep ad rows with impressions > 0 and spend_usd > 0 (NULLs drop)."""
-    return df.filter(F.coalesce(F.col("impressions") > 0, F.lit(False))).filter(
-        F.coalesce(F.col("spend_usd") > 0, F.lit(False))
-    )
+    return df.filter((F.col("impressions") > 0) & (F.col("spend_usd") > 0))
 
 
 def drop_ctr_outliers(df: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

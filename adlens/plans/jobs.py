@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adlens import schemas
 from adlens.config import DEFAULTS, Settings
 from adlens.operators import arrivals, calendar, cleaning, kpis, quality, rollups, scoring
 from adlens.plans import insights, master, reports, segments
@@ -20,8 +21,8 @@ from adlens.session import checkpoint_root, scratch_path
 from adlens.sources import readers, sinks
 
 
-def _sources(spark: SparkSession, input_dir: str) -> readers.Sources:
-    return readers.extract(spark, input_dir)
+def _sources(spark: SparkSession, input_dir: str) -> readers.SourceFolder:
+    return readers.SourceFolder(spark, input_dir)
 
 
 def campaign_master(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -29,6 +30,14 @@ def campaign_master(spark: SparkSession, input_dir: str, settings: Settings = DE
     return master.build_master(_sources(spark, input_dir), settings)
 
 
+def lazy_master(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The master for reports that read it once and use no flag.
+
+    Nothing is staged, so Spark computes only the columns the report uses.
+    """
+    return master.build_master(_sources(spark, input_dir), materialize=False)
+
+
 # Sources -------------------------------------------------------------------
 
 
@@ -155,6 +164,14 @@ def run_campaign_master_table(
     return sinks.save_master_table(spark, campaign_master(spark, input_dir), table, where)
 
 
+def run_campaign_master_store(
+    spark: SparkSession, input_dir: str, table: str = "campaign_master_store", location: str | None = None
+) -> DataFrame:
+    """Store the master in a typed table that takes texts of any length."""
+    where = location or os.path.join(checkpoint_root(spark), "adlens", "tables", table)
+    return sinks.save_master_table(spark, campaign_master(spark, input_dir), table, where, schemas.MASTER_STORE_TYPES)
+
+
 # Calendar ------------------------------------------------------------------
 
 
@@ -168,6 +185,13 @@ def run_budget_pacing(spark: SparkSession, input_dir: str) -> DataFrame:
     return calendar.budget_pacing(cal, cleaning.clean_ads(src.ad_performance))
 
 
+def run_budget_pacing_alerts(spark: SparkSession, input_dir: str) -> DataFrame:
+    src = _sources(spark, input_dir)
+    campaigns = cleaning.clean_campaigns(src.campaigns)
+    pacing = calendar.budget_pacing(calendar.campaign_calendar(campaigns), cleaning.clean_ads(src.ad_performance))
+    return calendar.budget_pacing_alerts(pacing, campaigns)
+
+
 # SQL-style reports ---------------------------------------------------------
 
 
@@ -176,7 +200,7 @@ def run_kpi_summary(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def run_channel_ranking(spark: SparkSession, input_dir: str) -> DataFrame:
-    return reports.channel_ranking(campaign_master(spark, input_dir))
+    return reports.channel_ranking(lazy_master(spark, input_dir))
 
 
 def run_underperformer_actions(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -184,7 +208,7 @@ def run_underperformer_actions(spark: SparkSession, input_dir: str) -> DataFrame
 
 
 def run_type_channel_roas_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
-    return reports.type_channel_roas_matrix(campaign_master(spark, input_dir))
+    return reports.type_channel_roas_matrix(lazy_master(spark, input_dir))
 
 
 def run_budget_utilization(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -192,7 +216,7 @@ def run_budget_utilization(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def run_monthly_trend(spark: SparkSession, input_dir: str) -> DataFrame:
-    return reports.monthly_trend(campaign_master(spark, input_dir))
+    return reports.monthly_trend(lazy_master(spark, input_dir))
 
 
 def run_top_campaigns(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -200,7 +224,7 @@ def run_top_campaigns(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def run_region_channel_spend(spark: SparkSession, input_dir: str) -> DataFrame:
-    return reports.region_channel_spend(campaign_master(spark, input_dir))
+    return reports.region_channel_spend(lazy_master(spark, input_dir))
 
 
 # Dashboard analyses --------------------------------------------------------
@@ -211,15 +235,15 @@ def run_kpi_dashboard(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def run_channel_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
-    return insights.channel_comparison(campaign_master(spark, input_dir))
+    return insights.channel_comparison(lazy_master(spark, input_dir))
 
 
 def run_channel_leaderboards(spark: SparkSession, input_dir: str) -> DataFrame:
-    return insights.channel_leaderboards(insights.channel_comparison(campaign_master(spark, input_dir)))
+    return insights.channel_leaderboards(insights.channel_comparison(lazy_master(spark, input_dir)))
 
 
 def run_campaign_type_efficiency(spark: SparkSession, input_dir: str) -> DataFrame:
-    return insights.campaign_type_efficiency(campaign_master(spark, input_dir))
+    return insights.campaign_type_efficiency(lazy_master(spark, input_dir))
 
 
 def run_flag_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -227,7 +251,7 @@ def run_flag_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def run_tier_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
-    return insights.tier_distribution(campaign_master(spark, input_dir))
+    return insights.tier_distribution(lazy_master(spark, input_dir))
 
 
 def run_worst_underperformers(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -243,15 +267,15 @@ def run_roas_heatmap(spark: SparkSession, input_dir: str) -> DataFrame:
     # The master has one row per cleaned campaign, so its observed types are
     # those of the cleaned dimension, found without building the master twice.
     types = insights.observed_types(cleaning.clean_campaigns(src.campaigns))
-    return insights.roas_heatmap(master.build_master(src), types)
+    return insights.roas_heatmap(master.build_master(src, materialize=False), types)
 
 
 def run_monthly_spend_revenue(spark: SparkSession, input_dir: str) -> DataFrame:
-    return insights.monthly_spend_revenue(campaign_master(spark, input_dir))
+    return insights.monthly_spend_revenue(lazy_master(spark, input_dir))
 
 
 def run_wasted_spend(spark: SparkSession, input_dir: str) -> DataFrame:
-    return insights.wasted_spend(campaign_master(spark, input_dir))
+    return insights.wasted_spend(lazy_master(spark, input_dir))
 
 
 def run_executive_summary(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ those campaigns reach.  This rolls the campaign KPIs up to the audience
 segments each campaign targets: a campaign counts once per segment it
 targets, so a campaign with three segments contributes to three rows.
 
-Segment rows are first collapsed to one per (campaign_id, segment): a
-re-sent row repeats the same targeting, so it must not double the audience.
+A re-sent row repeats an earlier one in every column and counts once.  Rows
+of a campaign and segment that differ are separate targeting and add up.
 Segment text is compared exactly, as delivered.
 """
 
@@ -28,9 +28,9 @@ def segment_performance(segments: DataFrame, master: DataFrame, settings: Settin
     Only segments of campaigns in the master count (facts of unknown or
     unfunded campaigns drop, as in the master itself).
     """
-    targeting = segments.groupBy("campaign_id", "segment").agg(
-        F.max("audience_size").alias("audience_size"),
-        F.max("targeted_spend").alias("targeted_spend"),
+    targeting = segments.distinct().groupBy("campaign_id", "segment").agg(
+        F.sum("audience_size").alias("audience_size"),
+        F.sum("targeted_spend").alias("targeted_spend"),
     )
     campaigns = master.select(
         "campaign_id",

@@ -11,8 +11,8 @@ FROM (
         CAST(coalesce(sum(m.total_revenue), 0) AS DECIMAL(38,2)) AS campaign_revenue,
         avg(m.roas) AS mean_roas,
         count(*) FILTER (WHERE m.underperforming_flags >= 2) AS underperformers
-    FROM (SELECT campaign_id, segment, max(audience_size) AS audience_size, max(targeted_spend) AS targeted_spend
-          FROM audience_segments GROUP BY campaign_id, segment) t
+    FROM (SELECT campaign_id, segment, sum(audience_size) AS audience_size, sum(targeted_spend) AS targeted_spend
+          FROM (SELECT DISTINCT * FROM audience_segments) s GROUP BY campaign_id, segment) t
     JOIN master m ON t.campaign_id = m.campaign_id
     GROUP BY t.segment
 ) s

@@ -130,3 +130,8 @@ MASTER_TABLE_TYPES: tuple[tuple[str, str], ...] = (
     ("underperforming_flags", "INT"),
     ("performance_tier", "VARCHAR(20)"),
 )
+
+# The same table for names and labels of any length.
+MASTER_STORE_TYPES: tuple[tuple[str, str], ...] = tuple(
+    (name, "STRING" if sql_type.startswith("VARCHAR") else sql_type) for name, sql_type in MASTER_TABLE_TYPES
+)

@@ -10,8 +10,11 @@ declared columns reach the scan (column pruning starts here).
 from __future__ import annotations
 
 import os
+from functools import cached_property
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -37,25 +40,27 @@ def _check_stored_schema(stored: StructType, declared: StructType, path: str) ->
         raise SchemaMismatchError(f"{path} does not match its declared schema: " + "; ".join(problems))
 
 
-# Stored schemas already checked in this session, by (application, path).
-# Reading a Parquet footer costs a small Spark job, and a session that runs
-# many jobs over the same sources needs it once per source.
-_CHECKED: dict[tuple[str, str, StructType], bool] = {}
-
-
 def _checked_parquet_source(spark: SparkSession, path: str, schema: StructType) -> None:
-    key = (spark.sparkContext.applicationId, path, schema)
-    if key not in _CHECKED:
-        _check_stored_schema(spark.read.parquet(path).schema, schema, path)
-        _CHECKED[key] = True
+    """Compare the types stored in every part file with the declared ones.
+
+    Spark merges the files' footers in tasks; part files that disagree with
+    each other cannot be merged and fail here too.
+    """
+    try:
+        stored = spark.read.option("mergeSchema", True).parquet(path).schema
+    except (PySparkException, Py4JJavaError) as error:
+        if "MERGE" not in str(error).upper():
+            raise
+        raise SchemaMismatchError(f"{path}: its part files store different types: {error}") from error
+    _check_stored_schema(stored, schema, path)
 
 
 def read_source(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     """Read one source with its declared schema.
 
-    ``fmt`` is ``parquet`` (the stored types are checked against ``schema``
-    once per session and path; the scan then uses the declared schema, so no
-    type is inferred or widened) or ``csv`` (headered, comma separated,
+    ``fmt`` is ``parquet`` (the types stored in every part file are checked
+    against ``schema`` on each read; the scan then uses the declared schema,
+    so no type is inferred or widened) or ``csv`` (headered, comma separated,
     doubled quotes inside quoted text, ISO dates, text kept with its spaces,
     FAILFAST on bad values).
     """
@@ -120,3 +125,29 @@ def extract(spark: SparkSession, directory: str, fmt: str = "parquet") -> Source
             spark, source_path(directory, "audience_segments", fmt), fmt
         ),
     )
+
+
+class SourceFolder:
+    """The sources of a directory, each read when it is first used."""
+
+    def __init__(self, spark: SparkSession, directory: str, fmt: str = "parquet"):
+        self._spark, self._directory, self._fmt = spark, directory, fmt
+
+    def _path(self, name: str) -> str:
+        return source_path(self._directory, name, self._fmt)
+
+    @cached_property
+    def campaigns(self) -> DataFrame:
+        return read_campaigns(self._spark, self._path("campaigns"), self._fmt)
+
+    @cached_property
+    def ad_performance(self) -> DataFrame:
+        return read_ad_performance(self._spark, self._path("ad_performance"), self._fmt)
+
+    @cached_property
+    def conversions(self) -> DataFrame:
+        return read_conversions(self._spark, self._path("conversions"), self._fmt)
+
+    @cached_property
+    def audience_segments(self) -> DataFrame:
+        return read_audience_segments(self._spark, self._path("audience_segments"), self._fmt)

@@ -32,8 +32,8 @@ _CSV_OPTIONS = {
 def write_master_csv(master: DataFrame, path: str) -> None:
     """Write the master as one headered CSV data set, replacing earlier output.
 
-    The write goes through Spark's output committer: the folder holds either
-    the previous output or the complete new one's part files.
+    Earlier output is removed before the new files are committed, so an
+    interrupted write can leave neither; ``_SUCCESS`` marks a complete one.
     """
     master.select(*schemas.MASTER_COLUMNS).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
 
@@ -41,12 +41,14 @@ def write_master_csv(master: DataFrame, path: str) -> None:
 def read_master_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a master CSV data set back with the declared master schema.
 
-    An empty cell is NULL; Spark's CSV reader does not tell an empty string
-    from a missing value, so empty text also comes back as NULL.
+    An empty cell is NULL and a quoted empty text is an empty text, as written.
     """
     return (
         spark.read.schema(schemas.MASTER)
         .options(**_CSV_OPTIONS)
+        # With any null marker that never occurs, only unquoted empty cells are NULL.
+        .option("nullValue", "\u0000")
+        .option("emptyValue", "")
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
         .option("multiLine", "true")
@@ -58,7 +60,9 @@ def _type_error(message: str):
     return F.raise_error(F.lit(message))
 
 
-def to_master_table_types(master: DataFrame) -> DataFrame:
+def to_master_table_types(
+    master: DataFrame, types: tuple[tuple[str, str], ...] = schemas.MASTER_TABLE_TYPES
+) -> DataFrame:
     """Convert the master to the stored table's types.
 
     Numbers round half away from zero to the column scale; a text longer
@@ -68,7 +72,7 @@ def to_master_table_types(master: DataFrame) -> DataFrame:
     ordered = master.select(*schemas.MASTER_COLUMNS)
     exact = {"ctr": 4, "cvr": 4, "cpc": 2, "cpa": 2, "roas": 2, "roi_pct": 1, "cpm": 2, "revenue_per_click": 2}
     columns = []
-    for name, sql_type in schemas.MASTER_TABLE_TYPES:
+    for name, sql_type in types:
         col = F.col(name)
         upper = sql_type.upper()
         if upper.startswith("VARCHAR"):
@@ -98,14 +102,20 @@ def to_master_table_types(master: DataFrame) -> DataFrame:
     return checked.filter(F.col("_id_rows").isNotNull()).drop("_id_rows")
 
 
-def master_table_ddl(name: str, location: str | None = None) -> str:
-    cols = ",\n  ".join(f"`{c}` {t}" for c, t in schemas.MASTER_TABLE_TYPES)
+def master_table_ddl(
+    name: str, location: str | None = None, types: tuple[tuple[str, str], ...] = schemas.MASTER_TABLE_TYPES
+) -> str:
+    cols = ",\n  ".join(f"`{c}` {t}" for c, t in types)
     where = f"\nLOCATION '{location}'" if location else ""
     return f"CREATE TABLE IF NOT EXISTS {name} (\n  {cols}\n) USING parquet{where}"
 
 
 def save_master_table(
-    spark: SparkSession, master: DataFrame, name: str = "campaign_master", location: str | None = None
+    spark: SparkSession,
+    master: DataFrame,
+    name: str = "campaign_master",
+    location: str | None = None,
+    types: tuple[tuple[str, str], ...] = schemas.MASTER_TABLE_TYPES,
 ) -> DataFrame:
     """Create the typed table if absent and replace its rows with the master.
 
@@ -113,8 +123,8 @@ def save_master_table(
     shared checkpoint root; only when that job succeeds are the table's rows
     replaced, so a value that does not fit leaves the table as it was.
     """
-    spark.sql(master_table_ddl(name, location))
+    spark.sql(master_table_ddl(name, location, types))
     staging = scratch_path(spark, "master-table-staging")
-    to_master_table_types(master).write.mode("errorifexists").parquet(staging)
+    to_master_table_types(master, types).write.mode("errorifexists").parquet(staging)
     spark.read.parquet(staging).write.insertInto(name, overwrite=True)
     return spark.table(name)

@@ -12,12 +12,14 @@ whenever it arrives.
 After every micro-batch, ``foreachBatch`` receives the complete campaign
 table, finishes the rollups exactly as the batch job does, recomputes
 the global thresholds and flags over all campaigns (one late row can change
-the flags of others), logs the six checks without raising, and replaces the
-written master.  Replaying a batch after a failure rewrites the same master.
+the flags of others), logs the six checks without raising, and publishes the
+new master beside the old one: readers move on to it only once it is complete.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -121,6 +123,16 @@ def master_from_campaign_state(
     return flag_underperformers(kpis, settings).select(*schemas.MASTER_COLUMNS)
 
 
+PUBLISHED_SCHEMA = "batch_id long, path string"
+
+
+def read_published_master(spark: SparkSession, output_path: str) -> DataFrame:
+    """The master of the last completed batch of a stream writing to ``output_path``."""
+    published = spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{output_path}/published")
+    latest = published.orderBy(F.desc("batch_id"), "path").first()
+    return spark.read.parquet(latest["path"])
+
+
 def start_master_stream(
     spark: SparkSession,
     campaigns: DataFrame,
@@ -136,8 +148,9 @@ def start_master_stream(
 ) -> StreamingQuery:
     """Start the stream; returns the running query.
 
-    ``output_path`` always holds the master of the last completed batch (as
-    Parquet); ``checks_path``, when given, gets the six checks of every
+    ``read_published_master`` reads the master of the last completed batch
+    from ``output_path``, also while a batch runs or after one has failed.
+    ``checks_path``, when given, gets the six checks of every
     batch under ``batch_id=<id>``.  Progress lives in ``checkpoint_path``.
     With ``available_now`` the query consumes what has landed, in batches of
     at most ``files_per_batch`` files per source, and then stops.
@@ -147,11 +160,17 @@ def start_master_stream(
     state = campaign_stream(ads, conversions, settings)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read twice (ad and conversion rollups), so it is
-        # materialized once rather than recomputed from the state store.
-        current = batch.checkpoint(eager=True)
-        master_from_campaign_state(campaigns, current, settings).write.mode("overwrite").parquet(output_path)
-        report = validation_report(spark.read.parquet(output_path))
+        # The batch is read twice (ad and conversion rollups), so it is kept
+        # while the master is made; lost parts come from the state store again.
+        current = batch.persist()
+        try:
+            version = f"{output_path}/versions/{batch_id}-{uuid.uuid4().hex}"
+            master_from_campaign_state(campaigns, current, settings).write.parquet(version)
+        finally:
+            current.unpersist()
+        entry = spark.createDataFrame([(batch_id, version)], PUBLISHED_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(f"{output_path}/published")
+        report = validation_report(spark.read.parquet(version))
         for row in report.collect():
             log(f"batch {batch_id}: [{row['status']}] {row['check']}")
         if checks_path:

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlens.operators.quality import ValidationError
+from adlens.plans import jobs
 from adlens.plans.master import build_master, main, run_etl, stage_counts
-from adlens.sources.readers import extract
+from adlens.sources.readers import SchemaMismatchError, extract, read_conversions
 from adlens.sources.sinks import read_master_csv
 
 
@@ -85,3 +86,18 @@ def test_csv_source_fails_fast_on_a_bad_value(spark, tmp_path):
         f.write('C1," Spring, ""Big"" ",Email,Loyalty,North,2023-01-01,2023-01-11,5000.00\n')
     row = read_campaigns(spark, good, fmt="csv").first()
     assert row["campaign_name"] == ' Spring, "Big" ' and str(row["budget_usd"]) == "5000.00"
+
+
+def test_a_part_file_or_rewritten_file_of_another_type_is_refused(spark, tmp_path, data_dir):
+    good = spark.read.parquet(os.path.join(data_dir, "sf0.001", "conversions.parquet"))
+    path = str(tmp_path / "conversions.parquet")
+    good.limit(5).write.parquet(path)
+    assert read_conversions(spark, path).count() == 5
+    assert jobs.run_read_conversions(spark, str(tmp_path)).count() == 5  # no other table is there
+    narrow = good.limit(5).withColumn("conversions", F.col("conversions").cast("int"))
+    narrow.write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatchError):
+        read_conversions(spark, path)
+    narrow.write.mode("overwrite").parquet(path)
+    with pytest.raises(SchemaMismatchError):
+        read_conversions(spark, path)

@@ -29,7 +29,14 @@ def test_filters_and_pruning_reach_the_scan(spark, data_dir):
     src = extract(spark, os.path.join(data_dir, "sf0.001"))
     plan = _plan(clean_ads(src.ad_performance).select("campaign_id", "spend_usd"))
     assert "ReadSchema: struct<campaign_id:string,impressions:bigint,clicks:bigint,spend_usd:decimal(18,2)>" in plan
-    assert "PushedFilters" in plan
+    assert "GreaterThan(impressions" in plan and "GreaterThan(spend_usd" in plan
+
+
+def test_wasted_spend_reads_only_what_it_needs(spark, data_dir):
+    plan = _plan(jobs.run_wasted_spend(spark, os.path.join(data_dir, "sf0.001")))
+    ads = next(line for line in plan.splitlines() if "FileScan" in line and "impressions" in line)
+    assert "date:date" not in ads
+    assert "active_days" not in plan
 
 
 def test_master_ignores_row_order_and_partitioning(spark, data_dir):
@@ -71,9 +78,11 @@ def test_approx_thresholds_stay_within_rank_error(spark, data_dir):
     for col in ("ctr", "cvr"):
         values = sorted(r[0] for r in master.select(col).collect() if r[0] is not None)
         n = len(values)
-        rank = sum(1 for v in values if v <= approx[f"{col}_p25"])
-        assert approx[f"{col}_p25"] in values
-        assert abs(rank - 0.25 * n) <= 0.01 * n + (values.count(approx[f"{col}_p25"]))
+        found = approx[f"{col}_p25"]
+        last = sum(1 for v in values if v <= found)
+        first = last - values.count(found) + 1  # the value's own ranks
+        assert found in values
+        assert first <= 0.26 * n + 1 and last >= 0.24 * n
 
 
 def test_last_running_total_equals_channel_spend(spark, data_dir):

@@ -181,6 +181,7 @@ def test_segment_performance_collapses_resent_rows(spark):
         [
             ("A", "High-Value", 1000, Decimal("50.00")),
             ("A", "High-Value", 1000, Decimal("50.00")),  # re-sent row
+            ("A", "High-Value", 200, Decimal("7.50")),  # more targeting of the same segment
             ("B", "High-Value", 500, None),
             ("B", "lapsed ", 10, Decimal("1.00")),
             ("Z", "High-Value", 7, Decimal("1.00")),  # unknown campaign
@@ -189,7 +190,7 @@ def test_segment_performance_collapses_resent_rows(spark):
     )
     got = {r["segment"]: r for r in segment_performance(seg, m).collect()}
     hv = got["High-Value"]
-    assert (hv["campaigns"], hv["audience_size"], float(hv["targeted_spend"])) == (2, 1500, 50.0)
+    assert (hv["campaigns"], hv["audience_size"], float(hv["targeted_spend"])) == (2, 1700, 57.5)
     assert (hv["pooled_roas"], hv["avg_roas"], hv["underperformers"], hv["underperformer_pct"]) == (2.0, 2.0, 1, 50.0)
     assert got["lapsed "]["campaigns"] == 1
 

@@ -20,10 +20,11 @@ ODD_NAMES = [
 ]
 
 
-def test_csv_empty_text_reads_back_as_null(spark, tmp_path):
+def test_csv_keeps_empty_text_apart_from_null(spark, tmp_path):
     path = os.path.join(tmp_path, "empty_csv")
-    write_master_csv(master_rows(spark, [{"campaign_id": "A", "campaign_name": ""}]), path)
-    assert read_master_csv(spark, path).first()["campaign_name"] is None
+    rows = [{"campaign_id": "A", "campaign_name": ""}, {"campaign_id": "B", "campaign_name": None}]
+    write_master_csv(master_rows(spark, rows), path)
+    assert {r.campaign_id: r.campaign_name for r in read_master_csv(spark, path).collect()} == {"A": "", "B": None}
 
 
 def test_csv_roundtrip_keeps_values(spark, tmp_path):

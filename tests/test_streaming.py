@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from adlens.plans.master import build_master
-from adlens.streaming.master_stream import start_master_stream
+from adlens.streaming.master_stream import read_published_master, start_master_stream
 
 from .frames import D, ads, campaigns, conversions, sources
 
@@ -41,7 +41,7 @@ def _run(spark, base, camp):
         log=lambda _m: None,
     )
     query.awaitTermination()
-    return spark.read.parquet(os.path.join(base, "master"))
+    return read_published_master(spark, os.path.join(base, "master"))
 
 
 def _same(a, b):
