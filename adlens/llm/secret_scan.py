@@ -22,7 +22,7 @@ from adlens.llm.texts import map_texts
 KINDS = ("assign", "access", "hex")
 ADDED_KIND = "random"
 MAX_SAMPLE = 5_000
-MIN_RATIO, FALLBACK = 1.5, 20.0
+MIN_RATIO, FALLBACK = 2.5, 20.0
 Span = tuple[str, int, int]
 
 _ASSIGN = re.compile(
