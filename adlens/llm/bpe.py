@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 import json
 import unicodedata
+from array import array
 from collections.abc import Iterable
 from functools import lru_cache
 
@@ -84,8 +85,11 @@ class WordBpe:
 
     def _chunk(self, chunk: str) -> bytes:
         """Ids of a run without white space, as little-endian unsigned 32-bit integers."""
-        ids = [i for word in self.words.findall(chunk) for i in self.merge(word.encode())]
-        return np.array(ids, dtype="<u4").tobytes()
+        words = self.words.findall(chunk)
+        for word in words:
+            if word not in self.known:  # a word alone is a run of its own
+                self.known[word] = array("I", self.merge(word.encode())).tobytes()
+        return b"".join([self.known[word] for word in words])
 
     def _plain(self, text: str) -> bytes:
         if not text.isascii():
