@@ -134,23 +134,29 @@ def clean_ads(ads: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return drop_ctr_outliers(with_daily_ctr(keep_delivered(out)), settings)
 
 
-def ad_row_rejects(ads: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The ad rows ``clean_ads`` drops, with the first rule each one fails.
+def reject_reason(settings: Settings = DEFAULTS) -> Column:
+    """The first rule of ``clean_ads`` that an ad row fails, NULL for a row it keeps.
 
-    ``reason`` is ``impressions`` (NULL or not above 0), else ``spend``
-    (NULL or not above 0), else ``ctr`` (NULL clicks or rounded CTR above the
-    cap).  Together with ``clean_ads`` this partitions the input exactly.
+    ``impressions`` (NULL or not above 0), else ``spend`` (NULL or not above
+    0), else ``ctr`` (NULL clicks or rounded CTR above the cap).
     """
     impressions_ok = F.coalesce(F.col("impressions") > 0, F.lit(False))
     spend_ok = F.coalesce(F.col("spend_usd") > 0, F.lit(False))
     ctr = rnd(safe_divide(F.col("clicks"), F.col("impressions")), 4)
     ctr_ok = F.coalesce(ctr <= F.lit(settings.max_daily_ctr), F.lit(False))
-    reason = (
+    return (
         F.when(~impressions_ok, F.lit("impressions"))
         .when(~spend_ok, F.lit("spend"))
         .when(~ctr_ok, F.lit("ctr"))
     )
-    return ads.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+
+
+def ad_row_rejects(ads: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The ad rows ``clean_ads`` drops, with the ``reason`` of each.
+
+    Together with ``clean_ads`` this partitions the input exactly.
+    """
+    return ads.withColumn("reason", reject_reason(settings)).filter(F.col("reason").isNotNull())
 
 
 def clip_negative(value: Column, dtype: str) -> Column:

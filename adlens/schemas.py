@@ -97,10 +97,11 @@ MASTER = _struct(
 MASTER_COLUMNS = [f.name for f in MASTER.fields]
 
 # Types of the stored master table: fixed decimal scales and text lengths.
+# Names have no limit, as delivered ones run to hundreds of characters.
 # Each entry is (column, SQL type).
 MASTER_TABLE_TYPES: tuple[tuple[str, str], ...] = (
     ("campaign_id", "VARCHAR(20)"),
-    ("campaign_name", "VARCHAR(100)"),
+    ("campaign_name", "STRING"),
     ("channel", "VARCHAR(30)"),
     ("campaign_type", "VARCHAR(30)"),
     ("region", "VARCHAR(20)"),
@@ -131,7 +132,7 @@ MASTER_TABLE_TYPES: tuple[tuple[str, str], ...] = (
     ("performance_tier", "VARCHAR(20)"),
 )
 
-# The same table for names and labels of any length.
+# The same table with labels of any length too.
 MASTER_STORE_TYPES: tuple[tuple[str, str], ...] = tuple(
     (name, "STRING" if sql_type.startswith("VARCHAR") else sql_type) for name, sql_type in MASTER_TABLE_TYPES
 )

@@ -43,10 +43,13 @@ def test_csv_roundtrip_keeps_values(spark, tmp_path):
 
 
 def test_typed_table_rounds_and_replaces(spark, tmp_path):
-    m = master_rows(spark, [{"campaign_id": "A", "avg_daily_ctr": 0.123456, "roi_pct": 12.3}, {"campaign_id": "B"}])
+    name = "long name " * 60
+    first = {"campaign_id": "A", "campaign_name": name, "avg_daily_ctr": 0.123456, "roi_pct": 12.3}
+    m = master_rows(spark, [first, {"campaign_id": "B"}])
     t = save_master_table(spark, m, "master_typed_ok", os.path.join(tmp_path, "typed_ok"))
     assert dict(t.dtypes)["avg_daily_ctr"] == "decimal(8,4)"
     assert str(t.filter("campaign_id = 'A'").first()["avg_daily_ctr"]) == "0.1235"
+    assert t.filter("campaign_id = 'A'").first()["campaign_name"] == name
     save_master_table(spark, m.filter("campaign_id = 'B'"), "master_typed_ok", os.path.join(tmp_path, "typed_ok"))
     assert [r[0] for r in spark.table("master_typed_ok").collect()] == ["B"]
 
@@ -54,7 +57,7 @@ def test_typed_table_rounds_and_replaces(spark, tmp_path):
 @pytest.mark.parametrize(
     "bad",
     [
-        {"campaign_id": "C", "campaign_name": "x" * 101},
+        {"campaign_id": "C", "channel": "x" * 31},
         {"campaign_id": "C", "total_spend": 10**10},
         {"campaign_id": "A"},
         {"campaign_id": None},
