@@ -16,7 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from adlens import schemas
 from adlens.config import DEFAULTS, Settings
 from adlens.operators import arrivals, calendar, cleaning, kpis, quality, rollups, scoring
-from adlens.plans import insights, master, reports, segments
+from adlens.plans import (
+    ad_comparison,
+    daily_mart,
+    early_warning,
+    insights,
+    master,
+    reconciliation,
+    reports,
+    segments,
+    status_history,
+)
 from adlens.session import checkpoint_root, scratch_path
 from adlens.sources import readers, sinks
 
@@ -292,3 +302,33 @@ def run_recommendations(spark: SparkSession, input_dir: str) -> DataFrame:
 def run_segment_performance(spark: SparkSession, input_dir: str) -> DataFrame:
     src = _sources(spark, input_dir)
     return segments.segment_performance(src.audience_segments, master.build_master(src))
+
+
+# Daily table, audits and early warning --------------------------------------
+
+
+def run_campaign_daily_mart(spark: SparkSession, input_dir: str, output_path: str | None = None) -> DataFrame:
+    """The daily performance table, written and read back."""
+    out = output_path or scratch_path(spark, "campaign-daily-mart")
+    return daily_mart.write_daily_mart(spark, _sources(spark, input_dir), out)
+
+
+def run_ad_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
+    src = _sources(spark, input_dir)
+    return ad_comparison.ad_comparison(src.campaigns, src.ad_performance)
+
+
+def run_master_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
+    src = _sources(spark, input_dir)
+    return reconciliation.master_reconciliation(src.campaigns, src.ad_performance, src.conversions)
+
+
+def run_campaign_status_history(spark: SparkSession, input_dir: str) -> DataFrame:
+    return status_history.campaign_status_history(_sources(spark, input_dir))
+
+
+def run_early_underperformers(spark: SparkSession, input_dir: str, model_path: str | None = None) -> DataFrame:
+    """Newer campaigns scored after their first week by a model learnt from finished ones."""
+    src = _sources(spark, input_dir)
+    path = model_path or scratch_path(spark, "early-warning-model")
+    return early_warning.early_underperformers(src, master.build_master(src), path)
