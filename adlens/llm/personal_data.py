@@ -70,7 +70,8 @@ def find_plain(text: str) -> list[Span]:
                 found.append(("email", start, end))
         at = text.find("@", max(at + 1, end))
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m.groups()):
+        parts = [part.lstrip("0") or "0" for part in m.groups()]
+        if all(len(part) <= 3 and int(part) <= 255 for part in parts):
             found.append(("ip", m.start(), m.end()))
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 16:

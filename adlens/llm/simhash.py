@@ -128,6 +128,8 @@ def fingerprint_links(prints: DataFrame, max_distance: int) -> DataFrame:
     ``prints`` has distinct ``fingerprint`` values and an ``owner`` each. A
     group returns one link per member to the group's first, not all pairs.
     """
+    if not 0 <= max_distance <= 7:
+        raise ValueError("max_distance must be from 0 to 7 bits")
     masks = agreement_masks(prints.count(), max_distance)
     shared = [F.col("fingerprint").bitwiseAND(F.lit(_signed(m))).alias("shared") for m in masks]
     keys = F.explode(F.array(*(F.struct(F.lit(i).alias("mask"), s) for i, s in enumerate(shared))))

@@ -178,6 +178,17 @@ def test_disguised_personal_data_maps_back(text, found):
     assert [(kind, text[a:b]) for kind, a, b in personal_data.find_all(text)[1]] == found
 
 
+def test_addresses_with_very_long_numbers():
+    text = "0" * 5000 + "1.2.3.4 " + "9" * 5000 + ".2.3.4"  # made up: the first is 1.2.3.4 with leading zeros
+    assert personal_data.find_plain(text) == [("ip", 0, 5007)]
+
+
+def test_too_wide_a_distance_is_refused(spark):
+    prints = spark.createDataFrame([(1, 1)], "fingerprint long, owner long")
+    with pytest.raises(ValueError):
+        simhash.fingerprint_links(prints, 8)
+
+
 def test_scans_handle_odd_rows(docs, no_docs):
     model = secret_scan.fit_random_strings(docs)
     assert {r.spans for r in secret_scan.find_secrets(docs, model).collect()} == {""}
