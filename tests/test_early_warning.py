@@ -34,7 +34,7 @@ def _run(spark, src, path, log):
     return {r.campaign_id: r for r in early_underperformers(src, build_master(src), path, log=log.append).collect()}
 
 
-def test_new_campaigns_are_ranked_and_the_model_is_kept(spark, tmp_path):
+def test_new_campaigns_are_ranked_by_their_first_week_alone(spark, tmp_path):
     log, path = [], os.path.join(tmp_path, "model")
     found = _run(spark, _sources(spark), path, log)
     assert sorted(found) == [f"C{i}" for i in range(12, 24)]
@@ -42,13 +42,9 @@ def test_new_campaigns_are_ranked_and_the_model_is_kept(spark, tmp_path):
     assert found["C15"].underperforming and not found["C12"].underperforming
     assert found["C15"].probability > found["C12"].probability
     assert os.path.isdir(path) and "area under the ROC curve" in log[0]
-
-
-def test_later_facts_of_new_campaigns_change_nothing(spark, tmp_path):
-    # The flags' global thresholds stay the same: only revenue after the first week differs.
-    before = _run(spark, _sources(spark), os.path.join(tmp_path, "a"), [])
-    after = _run(spark, _sources(spark, late_revenue=500), os.path.join(tmp_path, "b"), [])
-    assert {c: r.probability for c, r in before.items()} == {c: r.probability for c, r in after.items()}
+    # Only revenue after the first week differs; the flags' global thresholds stay the same.
+    later = _run(spark, _sources(spark, late_revenue=500), os.path.join(tmp_path, "later"), [])
+    assert {c: r.probability for c, r in found.items()} == {c: r.probability for c, r in later.items()}
 
 
 def test_finished_campaigns_all_alike_give_their_share(spark, tmp_path):
