@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from adlens.plans.master import build_master
@@ -84,3 +86,14 @@ def test_late_row_changes_other_campaigns_flags(spark, tmp_path):
     ads(spark, LATE_ADS).write.parquet(os.path.join(base, "ads", "0001"))
     after = {r["campaign_id"]: r["flag_low_ctr"] for r in _run(spark, base, camp).collect()}
     assert before != after
+
+
+def test_failed_batch_leaves_the_last_master_readable(spark, tmp_path):
+    base = str(tmp_path)
+    ads(spark, FIRST_ADS).coalesce(1).write.parquet(os.path.join(base, "ads", "0000"))
+    conversions(spark, FIRST_CONV).coalesce(1).write.parquet(os.path.join(base, "conv", "0000"))
+    before = _run(spark, base, campaigns(spark, CAMPAIGNS)).collect()
+    ads(spark, LATE_ADS).coalesce(1).write.parquet(os.path.join(base, "ads", "0001"))
+    with pytest.raises(StreamingQueryException, match="Duplicate campaign IDs"):
+        _run(spark, base, campaigns(spark, [*CAMPAIGNS, CAMPAIGNS[0]]))
+    assert sorted(read_published_master(spark, os.path.join(base, "master")).collect()) == sorted(before)
