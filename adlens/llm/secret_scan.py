@@ -2,8 +2,8 @@
 
 Known shapes are assignments to password-like names, cloud access keys and
 long hexadecimal runs. Beyond them, two character Markov models, one of
-random strings and one of ordinary identifiers, are trained from labelled
-samples; a long identifier is a secret when the first explains it clearly
+random strings and one of ordinary identifiers, are trained on the known
+secrets of all texts and the words of some; a long identifier is a secret when the first explains it clearly
 better than the second.
 """
 
@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adlens.llm.texts import map_texts
+from adlens.llm.texts import fresh_name, map_texts
 
 KINDS = ("assign", "access", "hex")
 ADDED_KIND = "random"
@@ -102,14 +103,19 @@ def find_all(text: str, model: RandomStringModel) -> tuple[list[Span], list[Span
     return known, sorted(known + added, key=lambda s: (s[1], (*KINDS, ADDED_KIND).index(s[0]))) if added else known
 
 
-def labelled_strings(text: str) -> list[tuple[str, bool]]:
-    """Strings of a text with a known label: values of known secrets are random, other words are ordinary."""
+def labelled_strings(text: str, with_words: bool = True) -> list[tuple[str, bool]]:
+    """Strings of a text with a known label: values of known secrets are random, other words are ordinary.
+
+    Without ``with_words`` only the secrets are returned.
+    """
     known = find_known(text)
     made = []
     for kind, start, end in known:
         value = _ASSIGN.match(text, start)[2] if kind == "assign" else text[start:end]
         if len(value) >= 16:
             made.append((value, True))
+    if not with_words:
+        return made
     covered = [(start, end) for _, start, end in known]
     for m in _WORD.finditer(text):
         if not any(start < m.end() and m.start() < end for start, end in covered):
@@ -120,22 +126,26 @@ def labelled_strings(text: str) -> list[tuple[str, bool]]:
 def fit_random_strings(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_sample: int = MAX_SAMPLE
 ) -> RandomStringModel:
-    """Train on strings of about ``max_sample`` documents, picked by a hash of their ids.
+    """Train on the known secrets of all documents and the ordinary words of about ``max_sample``.
 
-    Each task returns character-pair counts, so only small tables travel.
+    Secrets may be rare, so every document is searched for them. Words are
+    plentiful; their documents are picked by a hash of id and text. Each task
+    returns character-pair counts, so only small tables travel.
     """
-    total = docs.count()
-    share = min(1.0, max_sample / max(total, 1))
-    picked = docs.filter(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000))
+    share = min(1.0, max_sample / max(docs.count(), 1))
+    with_words = F.pmod(F.xxhash64(id_col, text_col), F.lit(1_000_000)) < ceil(share * 1_000_000)
+    flag = fresh_name(docs, "with_words")
 
-    def apply(texts: list[str]):
-        counts = count_pairs([s for text in texts for s in labelled_strings(text)])
+    def apply(texts: list[str], kept: list):
+        marked = zip(texts, kept[0].to_pylist(), strict=True)
+        counts = count_pairs([s for text, words in marked for s in labelled_strings(text, words)])
         at = np.flatnonzero(counts)
         empty: list = [[] for _ in texts[1:]]
         return [at.tolist(), *empty], [counts.ravel()[at].tolist(), *empty]
 
     fields = [T.StructField("pair", T.ArrayType(T.LongType())), T.StructField("n", T.ArrayType(T.LongType()))]
-    pairs = map_texts(picked, [], text_col, lambda: apply, fields).select(F.explode(F.arrays_zip("pair", "n")).alias("c"))
+    counted = map_texts(docs.withColumn(flag, with_words), [flag], text_col, lambda: apply, fields, with_kept=True)
+    pairs = counted.select(F.explode(F.arrays_zip("pair", "n")).alias("c"))
     counts = np.zeros(2 * SYMBOLS * SYMBOLS)
     for pair, n in pairs.groupBy("c.pair").agg(F.sum("c.n")).collect():  # at most 2 * SYMBOLS^2 rows
         counts[pair] = n

@@ -211,6 +211,14 @@ def test_random_looking_strings_are_secrets():
     assert secret_scan.masked(text, model) == "call customer_address_response2 with [secret] and [secret]"
 
 
+def test_a_rare_known_secret_is_learnt_from(spark):
+    words = "the customer_address of this request and the response follow below"
+    secret = "password=q7Zt0XbL9vRk2MwY5sHd"  # made up for the test
+    texts = spark.range(3_000).selectExpr("id as doc_id", f"if(id = 1234, '{secret}', '{words}') as text")
+    model = secret_scan.fit_random_strings(texts, max_sample=30)
+    assert model.score("Jx4Tq9ZbW1nKc7VfR3gP") > 0 > model.score("customer_address_response")
+
+
 def made_corpus(spark, n=900):
     """Invented sentences; every fifth holds an insult, every seventh is shouted junk."""
     draw = random.Random(7)
