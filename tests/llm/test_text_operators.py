@@ -211,6 +211,23 @@ def test_random_looking_strings_are_secrets():
     assert secret_scan.masked(text, model) == "call customer_address_response2 with [secret] and [secret]"
 
 
+def test_keys_of_letters_and_values_after_a_name_are_secrets():
+    draw = random.Random(8)  # the secrets are made up here
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+    def token(signs, n):
+        return "".join(draw.choice(signs) for _ in range(n))
+
+    words = ["customer_address", "request", "response", "secret_access_key", "configuration"]
+    samples = [(token(letters + "0123456789", 32), True) for _ in range(400)] + [(w, False) for w in words * 200]
+    model = secret_scan.from_counts(secret_scan.count_pairs(samples))
+    assert secret_scan.masked(f"use {token(letters, 24)} now", model) == "use [secret] now"
+    value = token(letters + "0123456789", 20)
+    assert secret_scan.masked(f"aws_secret_access_key={value}== ok", model) == "aws_secret_access_key=[secret] ok"
+    plain = "customer_address_configuration=response_configuration"
+    assert secret_scan.masked(plain, model) == plain
+
+
 def test_a_rare_known_secret_is_learnt_from(spark):
     words = "the customer_address of this request and the response follow below"
     secret = "password=q7Zt0XbL9vRk2MwY5sHd"  # made up for the test
