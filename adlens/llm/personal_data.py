@@ -10,7 +10,7 @@ mapped back to the source characters they cover.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -40,14 +40,19 @@ _PLAIN_FORM = str.maketrans(_LOOKALIKES)
 _NUMBERS = {w: str(i) for i, w in enumerate("zero one two three four five six seven eight nine".split())} | {"oh": "0"}
 _NUMBER = "(?:" + "|".join(_NUMBERS) + ")"
 _DOT = r"(?:\x20*[\[({<]\x20*(?:dot|\.)\x20*[\])}>]\x20*|\x20dot\x20)"
-_SPELLED = re.compile(rf"(?<![a-z])(?:plus\x20+)?{_NUMBER}(?:(?:[\x20-]|{_DOT}){_NUMBER})+(?![a-z])", re.I | re.A)
-_SPELLED_PART = re.compile(rf"plus\x20+|{_NUMBER}|{_DOT}|[\x20-]", re.I | re.A)
+_DIGITS = rf"(?:{_NUMBER}|(?<![0-9])[0-9]++)(?![a-z])"
+_SPELLED = re.compile(rf"(?<![a-z])(?:plus\x20+)?{_DIGITS}(?:(?:[\x20-]|{_DOT}){_DIGITS})+", re.I | re.A)
+_SPELLED_PART = re.compile(rf"plus\x20+|{_NUMBER}|[0-9]+|{_DOT}|[\x20-]", re.I | re.A)
 _DISGUISED_EMAIL = re.compile(
     r"(?P<at>(?<=[a-z0-9])(?:\x20*[\[({<]\x20*(?:at|@)\x20*[\])}>]\x20*|\x20at\x20|@))"
     rf"[a-z0-9-]+(?:(?:{_DOT}|\.)[a-z0-9-]+)+",
     re.I | re.A,
 )
 _DOTS = re.compile(_DOT, re.I | re.A)
+#: The part before an "at", for text read backwards: words joined by disguised dots.
+_LOCAL_BACKWARDS = re.compile(
+    r"[a-z0-9._%+-]+(?:(?:\x20*[\])}>]\x20*(?:tod|\.)\x20*[\[({<]\x20*|\x20tod\x20)[a-z0-9._%+-]+)*", re.I | re.A
+)
 
 
 def _luhn(digits: str) -> bool:
@@ -85,20 +90,45 @@ def find_plain(text: str) -> list[Span]:
     return found
 
 
-def _rewrites(text: str) -> list[tuple[int, int, str]]:
-    """Disguised pieces as (start, end, plain form), in order and apart from each other."""
+def _spelled_digits(text: str) -> list[tuple[int, int, str]]:
+    """Edits that write number words, and the disguised dots between numbers, as signs.
+
+    The space or hyphen between two number words goes; beside digits it stays.
+    """
     made = []
     for run in _SPELLED.finditer(text):
-        for part in _SPELLED_PART.finditer(text, run.start(), run.end()):
-            word = part.group().lower()
-            plain = _NUMBERS.get(word) or ("+" if word[0] == "p" else "." if "dot" in word or "." in word else "")
-            made.append((part.start(), part.end(), plain))
-    spelled = [m[0] for m in made]
+        parts = [(m.start(), m.end(), m.group().lower()) for m in _SPELLED_PART.finditer(text, run.start(), run.end())]
+        has_words = any(word in _NUMBERS for _, _, word in parts)
+        for i, (start, end, word) in enumerate(parts):
+            if word in _NUMBERS:
+                made.append((start, end, _NUMBERS[word]))
+            elif word[0] == "p":
+                if has_words:
+                    made.append((start, end, "+"))
+            elif "dot" in word or "." in word:
+                made.append((start, end, "."))
+            elif word in " -" and parts[i - 1][2] in _NUMBERS and parts[i + 1][2] in _NUMBERS:
+                made.append((start, end, ""))
+    return made
+
+
+def _rewrites(text: str) -> list[tuple[int, int, str]]:
+    """Disguised pieces as (start, end, plain form), in order and apart from each other."""
+    spelled = _spelled_digits(text)
+    starts, made = [e[0] for e in spelled], list(spelled)
+    backwards, before = None, 0
     for mail in _DISGUISED_EMAIL.finditer(text):
-        dots = [(d.start(), d.end(), ".") for d in _DOTS.finditer(text, mail.end("at"), mail.end())]
+        backwards = backwards or text[::-1]
+        at = mail.start("at")
+        local = _LOCAL_BACKWARDS.match(backwards, len(text) - at)
+        dots = [(d.start(), d.end(), ".") for d in _DOTS.finditer(text, max(before, len(text) - local.end()), at)]
+        dots += [(d.start(), d.end(), ".") for d in _DOTS.finditer(text, mail.end("at"), mail.end())]
+        before = mail.end()
         if dots or len(mail["at"].strip()) > 2:  # " at " alone is an ordinary word
-            edits = [(mail.start("at"), mail.end("at"), "@"), *dots]
-            made += [e for e in edits if bisect_right(spelled, e[1]) == bisect_right(spelled, e[0] - 1)]
+            for edit in ((at, mail.end("at"), "@"), *dots):
+                i = bisect_left(starts, edit[1])
+                if i == 0 or spelled[i - 1][1] <= edit[0]:
+                    made.append(edit)
     return sorted(made)
 
 

@@ -171,7 +171,12 @@ def test_plain_personal_data_equals_the_patterns():
         ("jо@exаmple.com", [("email", "jо@exаmple.com")]),
         ("ip one two dot one dot one dot two", [("ip", "one two dot one dot one dot two")]),
         ("call plus four nine one two three four five six", [("phone", "plus four nine one two three four five six")]),
+        ("ask jane dot doe at mail dot org", [("email", "jane dot doe at mail dot org")]),
+        ("ask jane (dot) m (dot) doe (at) mail.org", [("email", "jane (dot) m (dot) doe (at) mail.org")]),
+        ("call +1 202 five 55 01 four 7 now", [("phone", "+1 202 five 55 01 four 7")]),
+        ("ip 192 dot one six eight dot 1 dot two", [("ip", "192 dot one six eight dot 1 dot two")]),
         ("look at example.com, one of three", []),
+        ("plus 10 000 000 more, from 2 one-way trips", []),
     ],
 )
 def test_disguised_personal_data_maps_back(text, found):
