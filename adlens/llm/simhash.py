@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from adlens.llm.components import connected_components
 from adlens.llm.staging import stage
-from adlens.llm.texts import map_texts
+from adlens.llm.texts import fresh_name, map_texts
 from adlens.llm.tiles import TILE_KEYS, merge_groups, spread
 
 SHINGLE_WORDS, MAX_DISTANCE = 4, 4
@@ -123,24 +123,23 @@ def group_rows(prints: np.ndarray, max_distance: int) -> np.ndarray:
 
 
 def fingerprint_links(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Links that join all fingerprints within reach of each other, as pairs of their ``owner`` ids.
+    """Links that join all fingerprints within reach of each other, as pairs of fingerprints.
 
-    ``prints`` has distinct ``fingerprint`` values and an ``owner`` each. A
-    group returns one link per member to the group's first, not all pairs.
+    ``prints`` has distinct ``fingerprint`` values. A group returns one link
+    per member to the group's first, not all pairs.
     """
     if not 0 <= max_distance <= 7:
         raise ValueError("max_distance must be from 0 to 7 bits")
     masks = agreement_masks(prints.count(), max_distance)
     shared = [F.col("fingerprint").bitwiseAND(F.lit(_signed(m))).alias("shared") for m in masks]
     keys = F.explode(F.array(*(F.struct(F.lit(i).alias("mask"), s) for i, s in enumerate(shared))))
-    keyed = prints.withColumn("_key", keys).select("owner", "fingerprint", "_key.mask", "_key.shared")
+    keyed = prints.withColumn("_key", keys).select("fingerprint", "_key.mask", "_key.shared")
 
     def link(tile: pd.DataFrame) -> pd.DataFrame:
-        tile = tile.sort_values("owner")
-        owners = tile["owner"].to_numpy()
-        first = group_rows(tile["fingerprint"].to_numpy().view(np.uint64), max_distance)
+        prints = np.sort(tile["fingerprint"].to_numpy())
+        first = group_rows(prints.view(np.uint64), max_distance)
         linked = first != np.arange(len(first))
-        return pd.DataFrame({"p": owners[linked], "q": owners[first[linked]]})
+        return pd.DataFrame({"p": prints[linked], "q": prints[first[linked]]})
 
     tiles = spread(keyed, ["mask", "shared"], "fingerprint", TILE_ROWS)
     return tiles.groupBy("mask", "shared", *TILE_KEYS).applyInPandas(link, "p long, q long")
@@ -150,6 +149,34 @@ def _signed(mask: int) -> int:
     return mask - (1 << 64) if mask >> 63 else mask
 
 
+def with_fingerprints(
+    docs: DataFrame, keep: list[str], text_col: str = "text", words: int = SHINGLE_WORDS, name: str = "fingerprint"
+) -> DataFrame:
+    """``keep`` columns and each whole text's fingerprint (long)."""
+
+    def load():
+        return lambda texts: [[fingerprint(t, words) for t in texts]]
+
+    return map_texts(docs, keep, text_col, load, [T.StructField(name, T.LongType())])
+
+
+def fingerprint_groups(prints: DataFrame, least: str, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """``fingerprint`` and the least value of column ``least`` in its group, one row per fingerprint.
+
+    ``prints`` has distinct ``fingerprint`` values. A group holds all that a
+    chain of links leads to; nulls in ``least`` are passed over.
+    """
+    components = connected_components(fingerprint_links(prints, max_distance))
+    grouped = stage(
+        prints.join(components, prints["fingerprint"] == components["node"], "left").select(
+            "fingerprint", least, F.coalesce("component", "fingerprint").alias("_group")
+        ),
+        "fingerprint-groups",
+    )
+    firsts = grouped.groupBy("_group").agg(F.min(least).alias(least))
+    return grouped.drop(least).join(firsts, "_group").drop("_group")
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -164,18 +191,29 @@ def near_duplicates(
     group. A row with a null id gets its fingerprint's component but cannot
     name one; repeated rows repeat in the result.
     """
-    field = T.StructField("fingerprint", T.LongType())
+    marked = stage(with_fingerprints(docs, [id_col], text_col, words), "fingerprints")
+    owners = marked.groupBy("fingerprint").agg(F.min(id_col).cast("long").alias("component_id"))
+    groups = fingerprint_groups(stage(owners, "distinct-fingerprints"), "component_id", max_distance)
+    return marked.join(groups, "fingerprint").select(id_col, "fingerprint", "component_id")
 
-    def load():
-        return lambda texts: [[fingerprint(t, words) for t in texts]]
 
-    marked = stage(map_texts(docs, [id_col], text_col, load, [field]), "fingerprints")
-    prints = stage(marked.groupBy("fingerprint").agg(F.min(id_col).cast("long").alias("owner")), "distinct-fingerprints")
-    components = connected_components(fingerprint_links(prints.dropna(), max_distance))
-    groups = stage(
-        prints.join(components, prints["owner"] == components["node"], "left").select(
-            "fingerprint", F.coalesce("component", "owner").alias("component_id")
-        ),
-        "fingerprint-groups",
-    )
-    return marked.join(groups, "fingerprint").select(id_col, "fingerprint", "component_id")
+def distinct_documents(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+) -> DataFrame:
+    """One row of ``docs`` per group of near duplicates: that of the least id, null ids last.
+
+    Rows are told apart by their texts alone, so ids may repeat or be null.
+    """
+    row, mark = fresh_name(docs, "row"), fresh_name(docs, "fingerprint")
+    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    # Written once, so that the row numbers stay the same.
+    marked = stage(with_fingerprints(numbered, numbered.columns, text_col, words, mark), "marked-documents")
+    order = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.col(row).alias("row"))
+    firsts = marked.groupBy(F.col(mark).alias("fingerprint")).agg(F.min(order).alias("first"))
+    groups = fingerprint_groups(stage(firsts, "distinct-fingerprints"), "first", max_distance)
+    chosen = groups.select(F.col("first.row").alias(row)).distinct()
+    return marked.join(chosen, row, "left_semi").select(*docs.columns)

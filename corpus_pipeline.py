@@ -32,15 +32,8 @@ def keep_civil(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, that of the least id, of each near-duplicate group.
-
-    Of rows that share an id one stays. Rows without an id cannot stand for a
-    group and all stay.
-    """
-    groups = simhash.near_duplicates(docs)
-    chosen = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    kept = docs.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.filter(F.col("doc_id").isNull()))
+    """Keep one document of each near-duplicate group, whatever the ids."""
+    return simhash.distinct_documents(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

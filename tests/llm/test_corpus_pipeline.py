@@ -29,6 +29,16 @@ def test_stages_keep_columns_and_take_effect(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).count() > 500
 
 
+def test_distinct_documents_stay_whatever_their_ids(spark, tmp_path):
+    texts = [" ".join(f"{word}{i}" for word in "abcdefghijkl") for i in range(6)]
+    rows = [(1, texts[0]), (1, texts[1]), (1, texts[1]), (2, texts[2]), (None, texts[2]), (None, texts[3]), (None, texts[3])]
+    rows += [(3, texts[0]), (3, texts[4]), (None, texts[5])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = dict(corpus_pipeline.STAGES)["near_duplicates"](spark, docs, str(tmp_path)).collect()
+    ids = [1, 1, 2, None, 3, None]
+    assert sorted((r.text, r.doc_id) for r in kept) == list(zip(texts, ids, strict=True))
+
+
 @pytest.mark.parametrize("name", [n for n, _ in corpus_pipeline.STAGES])
 def test_stages_accept_an_empty_table(spark, tmp_path, name):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
