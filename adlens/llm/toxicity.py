@@ -104,9 +104,9 @@ def fit_toxicity(
 
     Both samples are taken by a hash of the id among rows for which
     ``may_train`` holds. Labels that are null, or name no document, are left
-    out; the class prior is the toxic share of all labels that may be used.
+    out first; the class prior is the toxic share of all labels that may be used.
     """
-    usable = labels.filter(may_train & F.col(label_col).isNotNull())
+    usable = labels.filter(may_train & F.col(label_col).isNotNull()).join(docs.select(id_col), id_col, "left_semi")
     prior = usable.agg(F.avg(F.col(label_col).cast("double"))).first()[0] or 0.0
     by_hash = F.xxhash64(F.col(id_col))
     toxic = usable.filter(F.col(label_col) == 1).select(id_col).orderBy(by_hash, id_col).limit(max_positive)

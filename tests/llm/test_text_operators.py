@@ -272,3 +272,10 @@ def test_classifiers_on_held_out_documents(spark, docs, no_docs):
     no_labels = labels.limit(0)
     assert quality.fit_quality(texts, no_labels, train).score("any") == pytest.approx(0.5)
     assert toxicity.fit_toxicity(no_docs, no_labels, train).score("any") < 0.01
+
+
+def test_toxic_labels_without_a_document_take_no_place(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "train", lambda positive, unlabelled, prior: (len(positive), len(unlabelled), prior))
+    texts = spark.range(40).selectExpr("id as doc_id", "concat('text ', id) as text")
+    labels = spark.range(400).selectExpr("id as doc_id", "int(id >= 20) as toxic")
+    assert toxicity.fit_toxicity(texts, labels, F.lit(True), max_positive=20) == (20, 40, 0.5)
