@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adlens.llm.hashed_features import token_features
+from adlens.llm.staging import stage
 from adlens.llm.texts import map_texts
 
 BITS, DIMENSIONS, MAX_LABELLED = 18, 8, 6_000
@@ -101,18 +102,23 @@ def fit_quality(
     usable = labels.filter(may_train & F.col(label_col).isNotNull())
     chosen = (
         usable.select(id_col, F.col(label_col).cast("int").alias("_good"))
+        .distinct()
         .orderBy(F.xxhash64(F.col(id_col)), id_col, "_good")
         .limit(max_labelled)
     )
     # At most max_labelled small rows, so a broadcast is safe.
     sample = docs.select(id_col, F.col(text_col).alias("_text")).join(F.broadcast(chosen), id_col)
+    sample = sample.withColumn("_by", F.xxhash64(id_col, "_text"))
     fields = [T.StructField("buckets", T.BinaryType()), T.StructField("counts", T.BinaryType())]
 
     def apply(texts: list[str]):
         made = [counted(t) for t in texts]
         return [b.tobytes() for b, _ in made], [c.astype(np.uint16).tobytes() for _, c in made]
 
-    rows = map_texts(sample, [id_col, "_good"], "_text", lambda: apply, fields).collect()
+    made = map_texts(sample, [id_col, "_good", "_by"], "_text", lambda: apply, fields)
+    # Ids may repeat, so rows are limited again before they are collected.
+    limited = made.orderBy("_by", "_good", "buckets").limit(max_labelled).drop("_by")
+    rows = stage(limited, "quality-sample").collect()
     rows.sort(key=lambda r: (str(r[0]), r[1], r[2]))  # the same model whatever order tasks end in
     found = [(np.frombuffer(b, np.uint32), np.frombuffer(c, np.uint16).astype(np.float32)) for _, _, b, c in rows]
     return train(found, np.array([r[1] for r in rows], dtype=np.int64))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adlens.llm.hashed_features import word_stems
+from adlens.llm.staging import stage
 from adlens.llm.texts import map_texts
 
 MAX_POSITIVE, MAX_UNLABELLED = 3_000, 8_000
@@ -108,18 +109,19 @@ def fit_toxicity(
     """
     usable = labels.filter(may_train & F.col(label_col).isNotNull()).join(docs.select(id_col), id_col, "left_semi")
     prior = usable.agg(F.avg(F.col(label_col).cast("double"))).first()[0] or 0.0
-    by_hash = F.xxhash64(F.col(id_col))
-    toxic = usable.filter(F.col(label_col) == 1).select(id_col).orderBy(by_hash, id_col).limit(max_positive)
-    others = docs.filter(may_train).select(id_col).orderBy(by_hash, id_col).limit(max_unlabelled)
-    # At most max_positive + max_unlabelled ids, so a broadcast is safe.
-    chosen = toxic.withColumn("_toxic", F.lit(True)).unionByName(others.withColumn("_toxic", F.lit(False)))
-    sample = docs.select(id_col, F.col(text_col).alias("_text")).join(F.broadcast(chosen), id_col)
     field = T.StructField("stems", T.BinaryType())
-    rows = map_texts(sample, ["_toxic"], "_text", lambda: lambda texts: [[word_stems(t).tobytes() for t in texts]], [field])
-    made: dict[bool, list[np.ndarray]] = {True: [], False: []}
-    for toxic_row, stems in rows.collect():
-        made[toxic_row].append(np.frombuffer(stems, np.uint32))
-    return train(made[True], made[False], float(prior))
+
+    def sample(ids: DataFrame, most: int) -> list[np.ndarray]:
+        # At most ``most`` ids, so a broadcast is safe; rows are limited again, as ids may repeat.
+        chosen = ids.select(id_col).distinct().orderBy(F.xxhash64(id_col), id_col).limit(most)
+        texts = docs.select(id_col, F.col(text_col).alias("_text")).join(F.broadcast(chosen), id_col)
+        keyed = texts.select(F.xxhash64(id_col, "_text").alias("_by"), "_text")
+        rows = map_texts(keyed, ["_by"], "_text", lambda: lambda texts: [[word_stems(t).tobytes() for t in texts]], [field])
+        limited = stage(rows.orderBy("_by", "stems").limit(most), "toxicity-sample")
+        return [np.frombuffer(r.stems, np.uint32) for r in sorted(limited.collect())]
+
+    toxic = sample(usable.filter(F.col(label_col) == 1), max_positive)
+    return train(toxic, sample(docs.filter(may_train), max_unlabelled), float(prior))
 
 
 def score_toxicity(

@@ -279,3 +279,13 @@ def test_toxic_labels_without_a_document_take_no_place(spark, monkeypatch):
     texts = spark.range(40).selectExpr("id as doc_id", "concat('text ', id) as text")
     labels = spark.range(400).selectExpr("id as doc_id", "int(id >= 20) as toxic")
     assert toxicity.fit_toxicity(texts, labels, F.lit(True), max_positive=20) == (20, 40, 0.5)
+
+
+def test_repeated_ids_do_not_enlarge_the_training_samples(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "train", lambda positive, unlabelled, prior: (len(positive), len(unlabelled)))
+    monkeypatch.setattr(quality, "train", lambda found, good: len(found))
+    texts = spark.range(300).selectExpr("id % 3 as doc_id", "concat('text ', id) as text")
+    labels = spark.range(90).selectExpr("id % 3 as doc_id", "1 as toxic", "1 as quality")
+    limits = {"max_positive": 20, "max_unlabelled": 30}
+    assert toxicity.fit_toxicity(texts, labels, F.lit(True), **limits) == (20, 30)
+    assert quality.fit_quality(texts, labels, F.lit(True), max_labelled=25) == 25
