@@ -113,14 +113,14 @@ def fit_quality(
 
     def apply(texts: list[str]):
         made = [counted(t) for t in texts]
-        return [b.tobytes() for b, _ in made], [c.astype(np.uint16).tobytes() for _, c in made]
+        return [b.tobytes() for b, _ in made], [c.astype(np.uint32).tobytes() for _, c in made]
 
     made = map_texts(sample, [id_col, "_good", "_by"], "_text", lambda: apply, fields)
     # Ids may repeat, so rows are limited again before they are collected.
     limited = made.orderBy("_by", "_good", "buckets").limit(max_labelled).drop("_by")
     rows = stage(limited, "quality-sample").collect()
     rows.sort(key=lambda r: (str(r[0]), r[1], r[2]))  # the same model whatever order tasks end in
-    found = [(np.frombuffer(b, np.uint32), np.frombuffer(c, np.uint16).astype(np.float32)) for _, _, b, c in rows]
+    found = [(np.frombuffer(b, np.uint32), np.frombuffer(c, np.uint32).astype(np.float32)) for _, _, b, c in rows]
     return train(found, np.array([r[1] for r in rows], dtype=np.int64))
 
 

@@ -289,3 +289,10 @@ def test_repeated_ids_do_not_enlarge_the_training_samples(spark, monkeypatch):
     limits = {"max_positive": 20, "max_unlabelled": 30}
     assert toxicity.fit_toxicity(texts, labels, F.lit(True), **limits) == (20, 30)
     assert quality.fit_quality(texts, labels, F.lit(True), max_labelled=25) == 25
+
+
+def test_counts_of_very_long_texts_reach_training(spark, monkeypatch):
+    monkeypatch.setattr(quality, "train", lambda found, good: found[0][1].max())
+    text = "again " * 70_000
+    row = spark.createDataFrame([(1, text, 1)], "doc_id long, text string, quality int")
+    assert quality.fit_quality(row, row.drop("text"), F.lit(True)) == quality.counted(text)[1].max() > 65_535
