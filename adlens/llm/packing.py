@@ -22,7 +22,7 @@ from adlens.llm.byte_tokens import byte_tokens
 from adlens.llm.staging import stage
 from adlens.llm.texts import map_texts
 
-GROUP_PIECES = 4_096
+GROUP_PIECES, GROUP_SEQUENCES = 4_096, 1_000
 
 
 @dataclass(frozen=True)
@@ -115,12 +115,14 @@ def pack_documents(
     """The pieces of ``cut_pieces`` with ``sequence_id`` and ``offset``, their place in a sequence.
 
     Sequences are gapless from offset 0. Repeated rows are packed as
-    documents of their own. Each group of about ``group_pieces`` pieces
-    leaves at most a few sequences part empty.
+    documents of their own. Each group leaves at most a few sequences part
+    empty, so it has tokens for about GROUP_SEQUENCES sequences or more, and
+    about ``group_pieces`` pieces or more.
     """
     capacity = capacity or Capacity()
     pieces = stage(cut_pieces(docs, description, end_id, capacity.tokens, id_col, text_col), "pieces")
-    groups = max(1, round(pieces.count() / group_pieces))
+    count, total = pieces.agg(F.count("*"), F.sum("length")).first()
+    groups = max(1, min(round(count / group_pieces), round((total or 0) / (capacity.tokens * GROUP_SEQUENCES))))
     group = F.pmod(F.xxhash64(id_col, "piece"), F.lit(groups)).alias("sequence_id")
 
     def place(pdf: pd.DataFrame) -> pd.DataFrame:

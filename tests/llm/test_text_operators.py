@@ -296,3 +296,10 @@ def test_counts_of_very_long_texts_reach_training(spark, monkeypatch):
     text = "again " * 70_000
     row = spark.createDataFrame([(1, text, 1)], "doc_id long, text string, quality int")
     assert quality.fit_quality(row, row.drop("text"), F.lit(True)) == quality.counted(text)[1].max() > 65_535
+
+
+def test_short_documents_fill_their_sequences(spark):
+    texts = spark.range(20_000).selectExpr("id as doc_id", "'a few short words' as text")
+    packed = packing.pack_documents(texts, tokenizer_file(BYTE))
+    total, used = packed.agg(F.sum("length"), F.countDistinct("sequence_id")).first()
+    assert used <= -(-total // (2_048 // 5 * 5))
