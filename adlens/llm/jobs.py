@@ -22,7 +22,10 @@ from adlens.llm import (
     token_store,
     toxicity,
     vector_duplicates,
+    whitening,
+    word_shuffle_bpe,
 )
+from adlens.llm.staging import stage
 from adlens.llm.texts import split_remainder, tokenizer_file
 from adlens.session import scratch_path
 
@@ -31,7 +34,8 @@ TOXICITY_FOLDS, TOXICITY_TEST_FOLD = 4, 2
 QUALITY_FOLDS, QUALITY_TEST_FOLD = 3, 1
 QUERY_EVERY, NEIGHBOURS, SAME_VECTOR = 100, 10, 0.93
 SEQUENCE_END, DOCUMENT_END = 0, 2
-WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
+WORD_BPE, BYTE_BPE, BYTE_RANKS = "word_bpe_49k.json", "byte_bpe_50k.json", "byte_bpe_50k.tiktoken"
+FIXED_POINT, WHITE_COMPONENTS = 256, 4
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -139,3 +143,50 @@ def run_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def run_vector_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group near-duplicate vectors of the same label."""
     return vector_duplicates.near_duplicate_vectors(read_table(spark, folder, "embeddings"), SAME_VECTOR)
+
+
+def run_byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document with byte-level ranks, each distinct word once, and decode the ids again."""
+    ranks = tokenizer_file(BYTE_RANKS)
+    coded = word_shuffle_bpe.encode_documents(read_table(spark, folder, "documents"), ranks)
+    return word_shuffle_bpe.decode_documents(coded, ranks, ["doc_id", "ids"]).select(
+        "doc_id",
+        F.expr("octet_length(ids) div 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def fixed_point(vectors: DataFrame, vector_col: str = "embedding") -> DataFrame:
+    """Vectors as whole numbers in column ``x``: each entry in units of 1/256, rounded down.
+
+    Vectors that are null or hold null or non-finite entries are left out,
+    as are those of another length than most.
+    """
+    finite = F.forall(vector_col, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf"))))
+    usable = vectors.filter(F.col(vector_col).isNotNull() & finite)
+    length = usable.agg(F.mode(F.size(vector_col), True)).first()[0]
+    x = F.transform(vector_col, lambda c: F.floor(c.cast("double") * FIXED_POINT))
+    return usable.filter(F.size(vector_col) == F.lit(length)).withColumn("x", x)
+
+
+def run_whitening(spark: SparkSession, folder: str) -> DataFrame:
+    """Whiten every vector along the directions in which the distinct vectors vary most.
+
+    Entries are taken in fixed point, so that sums and distances are exact.
+    """
+    rows = fixed_point(read_table(spark, folder, "embeddings"))
+    fit_list = stage(rows.select("x").distinct(), "distinct-vectors")
+    model = whitening.fit_whitening(fit_list, "x", WHITE_COMPONENTS)
+    explained = F.array(*(F.lit(float(v / model.total)) for v in model.variances))
+    return whitening.whiten(rows, model, ["vec_id"], "x").select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")
+    ).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained.cast("array<double>"), F.col("at")).alias("explained"),
+        F.lit(whitening.identity_error(fit_list, model, "x")).alias("identity_error"),
+    )

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from adlens.session import scratch_path
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
+def stage(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` under the shared checkpoint folder and return it as read back.
 
     What follows then neither computes ``df`` again nor depends on the
     executors that made it.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
