@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from adlens.llm.hashed_features import token_features
 from adlens.llm.staging import stage
 from adlens.llm.texts import map_texts
+from adlens.llm.training import in_one_task
 
 BITS, DIMENSIONS, MAX_LABELLED = 18, 8, 6_000
 
@@ -85,7 +86,7 @@ def counted(text: str, bits: int = BITS) -> tuple[np.ndarray, np.ndarray]:
     return buckets.astype(np.uint32), counts.astype(np.float32)
 
 
-def fit_quality(
+def labelled_sample(
     docs: DataFrame,
     labels: DataFrame,
     may_train: Column,
@@ -93,37 +94,49 @@ def fit_quality(
     text_col: str = "text",
     label_col: str = "quality",
     max_labelled: int = MAX_LABELLED,
-) -> QualityModel:
-    """Learn from at most ``max_labelled`` labelled documents, taken by a hash of their ids.
+) -> DataFrame:
+    """At most ``max_labelled`` labelled documents as feature counts, taken by a hash of their ids.
 
-    Only labels for which ``may_train`` holds are used; null labels and
-    labels without a document are left out.
+    Columns: ``doc_id``, ``good``, ``by`` (the order of the sample),
+    ``buckets`` and ``counts``. Only labels for which ``may_train`` holds are
+    used; null labels and labels without a document are left out.
     """
     usable = labels.filter(may_train & F.col(label_col).isNotNull())
     chosen = (
-        usable.select(id_col, F.col(label_col).cast("int").alias("_good"))
+        usable.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("good"))
         .distinct()
-        .orderBy(F.xxhash64(F.col(id_col)), id_col, "_good")
+        .orderBy(F.xxhash64("doc_id"), "doc_id", "good")
         .limit(max_labelled)
     )
     # At most max_labelled small rows, so a broadcast is safe.
-    sample = docs.select(id_col, F.col(text_col).alias("_text")).join(F.broadcast(chosen), id_col)
-    sample = sample.withColumn("_by", F.xxhash64(id_col, "_text"))
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("_text"))
+    sample = texts.join(F.broadcast(chosen), "doc_id").withColumn("by", F.xxhash64("doc_id", "_text"))
     fields = [T.StructField("buckets", T.BinaryType()), T.StructField("counts", T.BinaryType())]
 
     def apply(texts: list[str]):
         made = [counted(t) for t in texts]
         return [b.tobytes() for b, _ in made], [c.astype(np.uint32).tobytes() for _, c in made]
 
-    made = map_texts(sample, [id_col, "_good", "_by"], "_text", lambda: apply, fields)
-    # Ids may repeat, so rows are limited again before they are collected.
-    limited = made.orderBy("_by", "_good", "buckets").limit(max_labelled).drop("_by")
-    rows = stage(limited, "quality-sample").collect()
-    rows.sort(key=lambda r: (str(r[0]), r[1], r[2]))  # the same model whatever order tasks end in
-    found = [(np.frombuffer(b, np.uint32), np.frombuffer(c, np.uint32).astype(np.float32)) for _, _, b, c in rows]
+    made = map_texts(sample, ["doc_id", "good", "by"], "_text", lambda: apply, fields)
+    # Ids may repeat, so rows are limited again.
+    return stage(made.orderBy("by", "good", "buckets").limit(max_labelled), "quality-sample")
+
+
+def _train_on(rows: list[tuple]) -> QualityModel:
+    rows.sort(key=lambda r: (str(r[0]), r[1], r[3]))  # the same model whatever order rows come in
+    found = [(np.frombuffer(b, np.uint32), np.frombuffer(c, np.uint32).astype(np.float32)) for *_, b, c in rows]
     return train(found, np.array([r[1] for r in rows], dtype=np.int64))
 
 
+def fit_quality(docs: DataFrame, labels: DataFrame, may_train: Column, **options) -> QualityModel:
+    """Learn from a ``labelled_sample`` of the documents, which takes the ``options``.
+
+    Training runs on an executor; only the model, one number a feature, comes back.
+    """
+    sample = labelled_sample(docs, labels, may_train, **options)
+    return in_one_task(sample, _train_on, ["by", "good", "buckets"])
+
+
 def score_quality(
     docs: DataFrame, model: QualityModel, keep: list[str], text_col: str = "text", score_col: str = "score"
 ) -> DataFrame:

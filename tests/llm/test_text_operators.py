@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from adlens.llm import bpe, packing, personal_data, quality, secret_scan, simhash, token_store, toxicity
+from adlens.llm import bpe, packing, personal_data, quality, secret_scan, simhash, token_store, toxicity, training
 from adlens.llm.byte_tokens import ByteTokens
 from adlens.llm.texts import tokenizer_file
 from adlens.session import scratch_path
@@ -274,28 +274,44 @@ def test_classifiers_on_held_out_documents(spark, docs, no_docs):
     assert toxicity.fit_toxicity(no_docs, no_labels, train).score("any") < 0.01
 
 
-def test_toxic_labels_without_a_document_take_no_place(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "train", lambda positive, unlabelled, prior: (len(positive), len(unlabelled), prior))
+TOXIC_COLUMNS = ("doc_id", "text", "toxic")
+
+
+def test_toxic_labels_without_a_document_take_no_place(spark):
     texts = spark.range(40).selectExpr("id as doc_id", "concat('text ', id) as text")
     labels = spark.range(400).selectExpr("id as doc_id", "int(id >= 20) as toxic")
-    assert toxicity.fit_toxicity(texts, labels, F.lit(True), max_positive=20) == (20, 40, 0.5)
+    sample, prior = toxicity.toxic_sample(texts, labels, F.lit(True), *TOXIC_COLUMNS, max_positive=20)
+    assert (sample.count(), prior) == (20, 0.5)
 
 
-def test_repeated_ids_do_not_enlarge_the_training_samples(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "train", lambda positive, unlabelled, prior: (len(positive), len(unlabelled)))
-    monkeypatch.setattr(quality, "train", lambda found, good: len(found))
+def test_repeated_ids_do_not_enlarge_the_training_samples(spark):
     texts = spark.range(300).selectExpr("id % 3 as doc_id", "concat('text ', id) as text")
     labels = spark.range(90).selectExpr("id % 3 as doc_id", "1 as toxic", "1 as quality")
-    limits = {"max_positive": 20, "max_unlabelled": 30}
-    assert toxicity.fit_toxicity(texts, labels, F.lit(True), **limits) == (20, 30)
-    assert quality.fit_quality(texts, labels, F.lit(True), max_labelled=25) == 25
+    assert toxicity.toxic_sample(texts, labels, F.lit(True), *TOXIC_COLUMNS, max_positive=20)[0].count() == 20
+    assert quality.labelled_sample(texts, labels, F.lit(True), max_labelled=25).count() == 25
 
 
-def test_counts_of_very_long_texts_reach_training(spark, monkeypatch):
-    monkeypatch.setattr(quality, "train", lambda found, good: found[0][1].max())
+def test_counts_of_very_long_texts_reach_training(spark):
     text = "again " * 70_000
     row = spark.createDataFrame([(1, text, 1)], "doc_id long, text string, quality int")
-    assert quality.fit_quality(row, row.drop("text"), F.lit(True)) == quality.counted(text)[1].max() > 65_535
+    sample = quality.labelled_sample(row, row.drop("text"), F.lit(True)).first()
+    assert np.frombuffer(sample.counts, np.uint32).max() == quality.counted(text)[1].max() > 65_535
+
+
+def test_every_unlabelled_document_is_learnt_from(spark):
+    corpus = made_corpus(spark)
+    whole = toxicity.fit_toxicity(corpus.drop("toxic"), corpus.drop("text"), F.lit(True))
+    parts = toxicity.fit_toxicity(corpus.drop("toxic"), corpus.drop("text"), F.lit(True), block_rows=300)
+    assert (whole.features == parts.features).all() and len(whole.features)
+    for text in ("such a nitwit here", "nothing of the kind"):
+        assert abs(whole.score(text) - parts.score(text)) < 0.1
+
+
+def test_a_sample_ends_at_its_size_in_bytes(spark):
+    rows = spark.range(50_000).selectExpr("id")
+    assert training.in_one_task(rows, lambda r: [x[0] for x in r[:3]], ["id"]) == [0, 1, 2]
+    assert training.in_one_task(rows.limit(0), len, ["id"]) == 0
+    assert 0 < training.in_one_task(rows, len, ["id"], max_bytes=80_000) < 50_000
 
 
 def test_short_documents_fill_their_sequences(spark):
