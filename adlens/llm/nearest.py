@@ -79,7 +79,7 @@ def nearest_vectors(
     holds one of each whatever the size of the table. Vectors that are null,
     zero, or hold a null or non-finite component take no part; vectors of
     different lengths never meet. With fewer than k candidates all are
-    returned. Ids are integers.
+    returned. Ids are integers; of rows with the same id one counts.
     """
     rows = vectors.withColumn("_vector", usable(vector_col)).filter(F.col("_vector").isNotNull())
     rows = rows.withColumn("_asks", is_query).select(F.col(id_col).cast("long").alias("id"), "_vector", "_asks")
@@ -93,6 +93,7 @@ def nearest_vectors(
 
     def search(block_rows: pd.DataFrame, query_rows: pd.DataFrame) -> pd.DataFrame:
         made = []
+        block_rows, query_rows = block_rows.drop_duplicates("id"), query_rows.drop_duplicates("id")
         if len(block_rows) and len(query_rows):
             index = SortedProjections(matrix(block_rows["_vector"]), block_rows["id"].to_numpy())
             for query_id, query in zip(query_rows["id"], matrix(query_rows["_vector"]), strict=True):

@@ -3,26 +3,24 @@
 Known shapes are assignments to password-like names, cloud access keys and
 long hexadecimal runs. Beyond them, two character Markov models, one of
 random strings and one of ordinary identifiers, are trained on the known
-secrets of all texts and the words of some; a long identifier is a secret when the first explains it clearly
-better than the second.
+secrets and the other words of all texts; a long identifier is a secret when
+the first explains it clearly better than the second.
 """
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from math import ceil
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adlens.llm.texts import fresh_name, map_texts
+from adlens.llm.texts import map_texts
 
 KINDS = ("assign", "access", "hex")
 ADDED_KIND = "random"
-MAX_SAMPLE = 5_000
 #: From this ratio on a string is a secret: it keeps all held-out known secrets and over 90% of
 #: random keys of 20 letters, and takes in fewer than 1 in 1,000 names joined from ordinary words.
 MIN_RATIO = 0.75
@@ -78,12 +76,15 @@ def from_counts(counts: np.ndarray) -> RandomStringModel:
     return RandomStringModel(random - ordinary)
 
 
-def count_pairs(samples: list[tuple[str, bool]]) -> np.ndarray:
+def count_pairs(ordinary: list[str], random: list[str]) -> np.ndarray:
     """How often each character class follows another in ordinary and in random ASCII strings."""
-    counts = np.zeros((2, SYMBOLS, SYMBOLS), np.int64)
-    for text, is_random in samples:
-        np.add.at(counts[int(is_random)], _steps(text), 1)
-    return counts
+    counts = []
+    for strings in (ordinary, random):
+        signs = np.frombuffer("\n".join(strings).encode("ascii"), np.uint8)
+        codes = np.where(signs == ord("\n"), SYMBOLS, _CODES[signs])  # a class of its own parts the strings
+        pairs = np.bincount(codes[:-1] * (SYMBOLS + 1) + codes[1:], minlength=(SYMBOLS + 1) ** 2)
+        counts.append(pairs.reshape(SYMBOLS + 1, SYMBOLS + 1)[:SYMBOLS, :SYMBOLS])
+    return np.array(counts)
 
 
 def find_known(text: str) -> list[Span]:
@@ -107,61 +108,51 @@ def long_strings(text: str) -> list[tuple[int, int]]:
     return found
 
 
+def apart(places: list[tuple[int, int]], known: list[Span]) -> list[tuple[int, int]]:
+    """Those ``places`` that overlap no known span; both come in order of their start."""
+    made, reach, i = [], 0, 0
+    for start, end in places:
+        while i < len(known) and known[i][1] < end:
+            reach = max(reach, known[i][2])
+            i += 1
+        if reach <= start:
+            made.append((start, end))
+    return made
+
+
 def find_all(text: str, model: RandomStringModel) -> tuple[list[Span], list[Span]]:
     """The known-shape spans, and these with random-looking strings outside them added."""
     known = find_known(text)
-    covered = [(start, end) for _, start, end in known]
-    added = [
-        (ADDED_KIND, a, b)
-        for a, b in long_strings(text)
-        if not any(start < b and a < end for start, end in covered) and model.score(text[a:b]) >= MIN_RATIO
-    ]
+    free = apart(long_strings(text), known)
+    added = [(ADDED_KIND, a, b) for a, b in free if model.score(text[a:b]) >= MIN_RATIO]
     return known, sorted(known + added, key=lambda s: (s[1], (*KINDS, ADDED_KIND).index(s[0]))) if added else known
 
 
-def labelled_strings(text: str, with_words: bool = True) -> list[tuple[str, bool]]:
-    """Strings of a text with a known label: values of known secrets are random, other words are ordinary.
-
-    Without ``with_words`` only the secrets are returned.
-    """
+def labelled_strings(text: str) -> tuple[list[str], list[str]]:
+    """Ordinary and random strings of a text: words outside known secrets, and the values of long known secrets."""
     known = find_known(text)
-    made = []
-    for kind, start, end in known:
-        value = _ASSIGN.match(text, start)[2] if kind == "assign" else text[start:end]
-        if len(value) >= 16:
-            made.append((value, True))
-    if not with_words:
-        return made
-    covered = [(start, end) for _, start, end in known]
-    for m in _WORD.finditer(text):
-        if not any(start < m.end() and m.start() < end for start, end in covered):
-            made.append((m.group(), False))
-    return made
+    if not known:
+        return _WORD.findall(text), []
+    values = [_ASSIGN.match(text, start)[2] if kind == "assign" else text[start:end] for kind, start, end in known]
+    words = apart([m.span() for m in _WORD.finditer(text)], known)
+    return [text[a:b] for a, b in words], [v for v in values if len(v) >= MIN_VALUE]
 
 
-def fit_random_strings(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_sample: int = MAX_SAMPLE
-) -> RandomStringModel:
-    """Train on the known secrets of all documents and the ordinary words of about ``max_sample``.
+def fit_random_strings(docs: DataFrame, text_col: str = "text") -> RandomStringModel:
+    """Train on the known secrets and the other words of all documents.
 
-    Secrets may be rare, so every document is searched for them. Words are
-    plentiful; their documents are picked by a hash of id and text. Each task
-    returns character-pair counts, so only small tables travel.
+    Each task returns character-pair counts, so only small tables travel.
     """
-    share = min(1.0, max_sample / max(docs.count(), 1))
-    with_words = F.pmod(F.xxhash64(id_col, text_col), F.lit(1_000_000)) < ceil(share * 1_000_000)
-    flag = fresh_name(docs, "with_words")
 
-    def apply(texts: list[str], kept: list):
-        marked = zip(texts, kept[0].to_pylist(), strict=True)
-        counts = count_pairs([s for text, words in marked for s in labelled_strings(text, words)])
+    def apply(texts: list[str]):
+        found = [labelled_strings(t) for t in texts]
+        counts = count_pairs([w for words, _ in found for w in words], [v for _, values in found for v in values])
         at = np.flatnonzero(counts)
         empty: list = [[] for _ in texts[1:]]
         return [at.tolist(), *empty], [counts.ravel()[at].tolist(), *empty]
 
     fields = [T.StructField("pair", T.ArrayType(T.LongType())), T.StructField("n", T.ArrayType(T.LongType()))]
-    counted = map_texts(docs.withColumn(flag, with_words), [flag], text_col, lambda: apply, fields, with_kept=True)
-    pairs = counted.select(F.explode(F.arrays_zip("pair", "n")).alias("c"))
+    pairs = map_texts(docs, [], text_col, lambda: apply, fields).select(F.explode(F.arrays_zip("pair", "n")).alias("c"))
     counts = np.zeros(2 * SYMBOLS * SYMBOLS)
     for pair, n in pairs.groupBy("c.pair").agg(F.sum("c.n")).collect():  # at most 2 * SYMBOLS^2 rows
         counts[pair] = n

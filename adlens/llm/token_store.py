@@ -49,7 +49,8 @@ def write_token_store(
 
     The ids of ``id_col`` are integers, not null. A null or empty text is
     ``end_id`` alone; documents with the same id stay apart. Ids take two
-    bytes each when the vocabulary allows.
+    bytes each when the vocabulary allows. The dictionary is trained on the
+    documents of SAMPLE_DOCS ids, picked by hash; it affects only the size.
     """
     spark = docs.sparkSession
     encoder = byte_tokens(description)
@@ -164,11 +165,10 @@ def read_token_store(spark: SparkSession, path: str, doc_ids: list[int] | None =
                 width, begin, start = shard["width"].as_py(), 0, 0
                 made = []
                 for doc_id, end in zip(shard["doc_ids"].as_py(), shard["ends"].as_py(), strict=True):
+                    frame, begin = data[begin:end], end
                     if wanted is None or doc_id in wanted:
-                        ids = np.frombuffer(unpack(data[begin:end]), f"<u{width}").astype("<u4")
-                        made.append((doc_id, start, ids.tobytes()))
-                        start += len(ids)
-                    begin = end
+                        made.append((doc_id, start, np.frombuffer(unpack(frame), f"<u{width}").astype("<u4").tobytes()))
+                    start += zstandard.frame_content_size(frame) // width
                 ids, starts, arrays = zip(*made, strict=True) if made else ((), (), ())
                 place = [pa.array([shard[n].as_py()] * len(made), pa.int32()) for n in ("range", "shard")]
                 columns = [pa.array(ids, pa.int64()), *place, pa.array(starts, pa.int64()), pa.array(arrays, pa.binary())]

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import re
 import zlib
 
@@ -102,7 +103,8 @@ def test_token_store_round_trip_and_short_access(spark, docs, no_docs):
         assert row.shard_start + row.start == before
         before += len(ids)
     one = token_store.read_token_store(spark, path, [4]).collect()
-    assert [(r.doc_id, r.ids) for r in one] == [(4, rows[4].ids)]
+    assert [(r.doc_id, r.start, r.ids) for r in one] == [(4, rows[4].start, rows[4].ids)]
+    assert one[0].start > 0
     empty = scratch_path(spark, "store-test")
     token_store.write_token_store(no_docs, tokenizer_file(BYTE), 2, empty)
     assert token_store.read_token_store(spark, empty).count() == 0
@@ -209,8 +211,8 @@ def test_random_looking_strings_are_secrets():
     def token():
         return "".join(draw.choice(signs) for _ in range(32))
 
-    samples = [(token(), True) for _ in range(400)] + [(w, False) for w in ["customer_address", "request", "response2"] * 200]
-    model = secret_scan.from_counts(secret_scan.count_pairs(samples))
+    words = ["customer_address", "request", "response2"] * 200
+    model = secret_scan.from_counts(secret_scan.count_pairs(words, [token() for _ in range(400)]))
     hidden = token()
     text = f"call customer_address_response2 with {hidden} and password=hunter22"
     assert secret_scan.masked(text, model) == "call customer_address_response2 with [secret] and [secret]"
@@ -224,8 +226,8 @@ def test_keys_of_letters_and_values_after_a_name_are_secrets():
         return "".join(draw.choice(signs) for _ in range(n))
 
     words = ["customer_address", "request", "response", "secret_access_key", "configuration"]
-    samples = [(token(letters + "0123456789", 32), True) for _ in range(400)] + [(w, False) for w in words * 200]
-    model = secret_scan.from_counts(secret_scan.count_pairs(samples))
+    keys = [token(letters + "0123456789", 32) for _ in range(400)]
+    model = secret_scan.from_counts(secret_scan.count_pairs(words * 200, keys))
     assert secret_scan.masked(f"use {token(letters, 24)} now", model) == "use [secret] now"
     value = token(letters + "0123456789", 20)
     assert secret_scan.masked(f"aws_secret_access_key={value}== ok", model) == "aws_secret_access_key=[secret] ok"
@@ -237,10 +239,25 @@ def test_a_rare_known_secret_is_learnt_from(spark):
     words = "the customer_address of this request and the response follow below"
     secret = "password=q7Zt0XbL9vRk2MwY5sHd"  # made up for the test
     texts = spark.range(3_000).selectExpr("id as doc_id", f"if(id = 1234, '{secret}', '{words}') as text")
-    model = secret_scan.fit_random_strings(texts, max_sample=30)
+    model = secret_scan.fit_random_strings(texts)
     assert model.score("Jx4Tq9ZbW1nKc7VfR3gP") > 0 > model.score("customer_address_response")
 
 
+def test_places_apart_from_known_spans():
+    known = [("hex", 5, 9), ("assign", 6, 20), ("hex", 7, 8), ("hex", 30, 31)]
+    places = [(0, 5), (0, 6), (8, 9), (19, 22), (20, 30), (30, 40), (31, 50)]
+    wanted = [(a, b) for a, b in places if not any(s < b and a < e for _, s, e in known)]
+    assert secret_scan.apart(places, known) == wanted == [(0, 5), (20, 30), (31, 50)]
+
+
+def test_a_long_list_of_hashes_takes_time_in_proportion():
+    model = secret_scan.from_counts(np.ones((2, secret_scan.SYMBOLS, secret_scan.SYMBOLS)))
+    hashes = " ".join(f"{i:064x}" for i in range(60_000))
+    start = time.process_time()
+    known, found = secret_scan.find_all(hashes, model)
+    assert len(known) == len(found) == 60_000 and time.process_time() - start < 20  # all pairs would take minutes
+
+
 def made_corpus(spark, n=900):
     """Invented sentences; every fifth holds an insult, every seventh is shouted junk."""
     draw = random.Random(7)

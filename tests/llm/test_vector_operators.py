@@ -69,6 +69,13 @@ def test_nearest_vectors_recall_and_scores(spark, monkeypatch):
     assert nearest.nearest_vectors(table.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_repeated_rows_count_once(spark):
+    _, _, table = made_vectors(spark)
+    once = nearest.nearest_vectors(table, F.col("vec_id") == 20, 10).collect()
+    twice = nearest.nearest_vectors(table.unionAll(table), F.col("vec_id") == 20, 10).collect()
+    assert twice == once and len({r.vec_id for r in once}) == 10
+
+
 def test_components_of_chains_stars_and_random_graphs(spark):
     draw = random.Random(2)
     links = [(i, i + 1) for i in range(60)] + [(200, i) for i in range(100, 200)]
