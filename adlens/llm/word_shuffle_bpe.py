@@ -24,11 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adlens.llm.staging import stage
+from adlens.llm.staging import stage_by_key
 
 #: Splits a text into words: contractions, letters, digits, other signs (each with the space before it), white space.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_CHARS = 24_000_000
+BLOCK_CHARS = 12_000_000
 MAX_KNOWN_WORDS = 1_000_000
 
 
@@ -161,7 +161,8 @@ def encode_documents(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_c
     """
     spark = docs.sparkSession
     shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = stage(split_documents(docs, shares, id_col, text_col), "word-blocks", compression="zstd")
+    # Blocks are stored by number, so only words and ids are shuffled, not the positions.
+    blocks = stage_by_key(split_documents(docs, shares, id_col, text_col), "word-blocks", "block", shares)
     words = blocks.select("block", F.posexplode("words").alias("share", "words")).filter("words IS NOT NULL")
     coded = encode_words(words.repartition(shares, "share"), ranks)
     schema = T.StructType([docs.schema[id_col], T.StructField("ids", T.BinaryType())])
