@@ -9,6 +9,7 @@ checkpoint folder of the session unless given another location.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +19,19 @@ from adlens.config import DEFAULTS, Settings
 from adlens.operators import arrivals, calendar, cleaning, kpis, quality, rollups, scoring
 from adlens.plans import (
     ad_comparison,
+    audiences,
+    budget_plan,
+    ctr_benchmarks,
     daily_mart,
     early_warning,
     insights,
+    level_shifts,
     master,
     reconciliation,
     reports,
+    roas_drivers,
     segments,
+    spend_forecast,
     status_history,
 )
 from adlens.session import checkpoint_root, scratch_path
@@ -332,3 +339,50 @@ def run_early_underperformers(spark: SparkSession, input_dir: str, model_path: s
     src = _sources(spark, input_dir)
     path = model_path or scratch_path(spark, "early-warning-model")
     return early_warning.early_underperformers(src, master.build_master(src), path)
+
+
+# Reports over the daily table -----------------------------------------------
+
+REFRESH_FROM = dt.datetime(2024, 10, 1, tzinfo=dt.UTC)
+
+
+def _daily(spark: SparkSession, input_dir: str) -> DataFrame:
+    return daily_mart.campaign_daily_mart(_sources(spark, input_dir))
+
+
+def run_daily_mart_refresh(
+    spark: SparkSession, input_dir: str, output_path: str | None = None, written_until: dt.datetime = REFRESH_FROM
+) -> DataFrame:
+    """How a daily table written from the facts of ``written_until`` changes by all that arrived since."""
+    out, src = output_path or scratch_path(spark, "dated-mart"), _sources(spark, input_dir)
+    daily_mart.write_dated_mart(src, out, written_until)
+    return daily_mart.refresh_dated_mart(spark, src, out)
+
+
+def run_roas_change_drivers(spark: SparkSession, input_dir: str) -> DataFrame:
+    return roas_drivers.roas_change_drivers(_daily(spark, input_dir))
+
+
+def run_roas_level_shifts(spark: SparkSession, input_dir: str) -> DataFrame:
+    return level_shifts.roas_level_shifts(_daily(spark, input_dir))
+
+
+def run_channel_budget_plan(spark: SparkSession, input_dir: str) -> DataFrame:
+    return budget_plan.channel_budget_plan(_daily(spark, input_dir))
+
+
+def run_channel_spend_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
+    return spend_forecast.channel_spend_forecast(_daily(spark, input_dir))
+
+
+def run_audience_combinations(spark: SparkSession, input_dir: str) -> DataFrame:
+    src = _sources(spark, input_dir)
+    return audiences.audience_combinations(src.audience_segments, master.build_master(src, materialize=False))
+
+
+def run_ctr_benchmarks(spark: SparkSession, input_dir: str, summaries_path: str | None = None) -> DataFrame:
+    """Monthly click-through benchmarks from summaries that are stored first."""
+    src = _sources(spark, input_dir)
+    path = summaries_path or scratch_path(spark, "ctr-summaries")
+    summaries = ctr_benchmarks.ctr_summaries(src.campaigns, src.ad_performance)
+    return ctr_benchmarks.ctr_benchmarks(ctr_benchmarks.write_ctr_summaries(spark, summaries, path))

@@ -10,13 +10,14 @@ declared columns reach the scan (column pruning starts here).
 from __future__ import annotations
 
 import os
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StructField, StructType
 
 from adlens import schemas
 
@@ -44,15 +45,37 @@ def _checked_parquet_source(spark: SparkSession, path: str, schema: StructType)
     """Compare the types stored in every part file with the declared ones.
 
     Spark merges the files' footers in tasks; part files that disagree with
-    each other cannot be merged and fail here too.
+    each other cannot be merged and fail here too. Merging takes the widest
+    of several decimals, so narrower ones are looked for apart.
     """
     try:
-        stored = spark.read.option("mergeSchema", True).parquet(path).schema
+        merged = spark.read.option("mergeSchema", True).parquet(path)
+        stored = merged.schema
     except (PySparkException, Py4JJavaError) as error:
         if "MERGE" not in str(error).upper():
             raise
         raise SchemaMismatchError(f"{path}: its part files store different types: {error}") from error
     _check_stored_schema(stored, schema, path)
+    if len(merged.inputFiles()) > 1 and (narrower := _narrower_decimal(spark, path, schema)):
+        raise SchemaMismatchError(f"{path} does not match its declared schema: {narrower}")
+
+
+def _narrower_decimal(spark: SparkSession, path: str, schema: StructType) -> str | None:
+    """A decimal column that some part file stores with less precision than declared, and that file.
+
+    Asked for one digit less than declared, Spark can read only such files
+    and skips the others as soon as it has opened them.
+    """
+    probes = [
+        spark.read.schema(StructType([StructField(f.name, DecimalType(f.dataType.precision - 1, f.dataType.scale))]))
+        .option("ignoreCorruptFiles", True)
+        .parquet(path)
+        .select(F.lit(f.name).alias("column"), F.col("_metadata.file_path").alias("file"), F.col(f.name).isNull().alias("read"))
+        for f in schema.fields
+        if isinstance(f.dataType, DecimalType)
+    ]
+    found = reduce(DataFrame.unionAll, probes).first() if probes else None
+    return f"{found['column']}: {found['file']} stores a narrower decimal" if found else None
 
 
 def read_source(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adlens.operators.quality import ValidationError
 from adlens.plans import jobs
 from adlens.plans.master import build_master, main, run_etl, stage_counts
-from adlens.sources.readers import SchemaMismatchError, extract, read_conversions
+from adlens.sources.readers import SchemaMismatchError, extract, read_campaigns, read_conversions
 from adlens.sources.sinks import read_master_csv
 
 
@@ -70,8 +70,6 @@ def test_etl_stage_counts_equal_direct_counts(spark, data_dir, tmp_path):
 
 
 def test_csv_source_fails_fast_on_a_bad_value(spark, tmp_path):
-    from adlens.sources.readers import read_campaigns
-
     path = os.path.join(tmp_path, "campaigns.csv")
     with open(path, "w") as f:
         # Made-up rows; the second budget is not a number.
@@ -101,3 +99,15 @@ def test_a_part_file_or_rewritten_file_of_another_type_is_refused(spark, tmp_pat
     narrow.write.mode("overwrite").parquet(path)
     with pytest.raises(SchemaMismatchError):
         read_conversions(spark, path)
+
+
+def test_a_narrower_decimal_in_one_part_file_is_refused(spark, tmp_path):
+    path = str(tmp_path / "campaigns.parquet")
+    row = "'C1' campaign_id, 'n' campaign_name, 'Email' channel, 'Loyalty' campaign_type, 'East' region, DATE'2023-01-01' start_date"
+    for i, stored in enumerate(("decimal(18,2)", "decimal(18,2)", "decimal(10,2)")):
+        if i == 2:
+            assert read_campaigns(spark, path).count() == 2  # equal part files are fine
+        frame = spark.sql(f"SELECT {row}, DATE'2023-02-01' end_date, CAST(5 AS {stored}) budget_usd")
+        frame.write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatchError, match="budget_usd"):
+        read_campaigns(spark, path)
