@@ -24,7 +24,7 @@ from adlens.llm.staging import stage
 
 END = "$"
 MIN_LETTERS, MIN_COUNT, MIN_RATIO = 7, 2, 10
-MAX_HELD_WORDS = 200_000
+MAX_HELD_WORDS = 100_000
 _UPPER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 
 

@@ -28,7 +28,7 @@ from adlens.llm.staging import stage_by_key
 
 #: Splits a text into words: contractions, letters, digits, other signs (each with the space before it), white space.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_CHARS = 12_000_000
+BLOCK_CHARS = 6_000_000
 MAX_KNOWN_WORDS = 1_000_000
 
 
