@@ -148,8 +148,8 @@ def run_vector_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def run_byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document with byte-level ranks, each distinct word once, and decode the ids again."""
     ranks = tokenizer_file(BYTE_RANKS)
-    coded = word_shuffle_bpe.encode_documents(read_table(spark, folder, "documents"), ranks)
-    return word_shuffle_bpe.decode_documents(coded, ranks, ["doc_id", "ids"]).select(
+    docs = read_table(spark, folder, "documents")
+    return word_shuffle_bpe.encode_documents(docs, ranks, with_decoded=True).select(
         "doc_id",
         F.expr("octet_length(ids) div 4").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

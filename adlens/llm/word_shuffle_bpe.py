@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import base64
 import zlib
+from array import array
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,22 @@ def read_ranks(content: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(str.split, content.splitlines()) if token}
 
 
+class TokenTable:
+    """The bytes of every token id; no larger than the vocabulary."""
+
+    def __init__(self, ranks: str):
+        self.tokens = {i: token for token, i in read_ranks(ranks).items()}
+
+    def decode(self, ids: bytes) -> bytes:
+        """The bytes of little-endian unsigned 32-bit ids, joined."""
+        return b"".join(map(self.tokens.__getitem__, array("I", ids)))
+
+
+@lru_cache(maxsize=2)
+def token_table(ranks: str) -> TokenTable:
+    return TokenTable(ranks)
+
+
 def pack(parts: Sequence[bytes]) -> bytes:
     """Byte strings as one compressed value."""
     lengths = np.fromiter(map(len, parts), "<u4", len(parts))
@@ -153,11 +171,15 @@ def encode_words(words: DataFrame, ranks: str) -> DataFrame:
     return words.mapInArrow(run, "block long, share int, ids binary")
 
 
-def encode_documents(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_documents(
+    docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "text", with_decoded: bool = False
+) -> DataFrame:
     """``id_col`` and each whole text's token ids, little-endian unsigned 32-bit integers, in ``ids``.
 
     ``ranks`` is the content of a rank file. A null or empty text has no ids.
     Repeated rows and null document ids each give a row of their own.
+    ``with_decoded`` adds ``decoded``, the bytes that the ids stand for: the
+    ids of each distinct word are decoded once and put in place like the ids.
     """
     spark = docs.sparkSession
     shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -165,7 +187,8 @@ def encode_documents(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_c
     blocks = stage_by_key(split_documents(docs, shares, id_col, text_col), "word-blocks", "block", shares)
     words = blocks.select("block", F.posexplode("words").alias("share", "words")).filter("words IS NOT NULL")
     coded = encode_words(words.repartition(shares, "share"), ranks)
-    schema = T.StructType([docs.schema[id_col], T.StructField("ids", T.BinaryType())])
+    made = ["ids", "decoded"] if with_decoded else ["ids"]
+    schema = T.StructType([docs.schema[id_col], *(T.StructField(name, T.BinaryType()) for name in made)])
 
     def place(key: tuple, found: pa.Table, block: pa.Table) -> pa.Table:
         share = unpack_numbers(block["share"][0].as_py())
@@ -176,8 +199,12 @@ def encode_documents(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_c
             ids[order[at:at + len(part)]] = np.fromiter(part, object, len(part))
             at += len(part)
         codes, counts = (unpack_numbers(block[c][0].as_py()) for c in ("codes", "counts"))
-        texts = [b"".join(ids[c]) for c in np.split(codes, np.cumsum(counts)[:-1])]
-        return pa.table([block["ids"].combine_chunks().flatten(), pa.array(texts, pa.binary())], names=[id_col, "ids"])
+        documents = np.split(codes, np.cumsum(counts)[:-1])
+        columns = [pa.array([b"".join(ids[c]) for c in documents], pa.binary())]
+        if with_decoded:
+            words = np.fromiter(map(token_table(ranks).decode, ids), object, len(ids))
+            columns.append(pa.array([b"".join(words[c]) for c in documents], pa.binary()))
+        return pa.table([block["ids"].combine_chunks().flatten(), *columns], names=schema.names)
 
     stored = blocks.select("block", "ids", "counts", "codes", "share")
     return coded.groupBy("block").cogroup(stored.groupBy("block")).applyInArrow(place, schema)
@@ -193,12 +220,8 @@ def decode_documents(coded: DataFrame, ranks: str, keep: Sequence[str], ids_col:
     schema = T.StructType([*(coded.schema[c] for c in keep), T.StructField("decoded", T.BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token_bytes = {i: token for token, i in read_ranks(ranks).items()}
         for batch in batches:
-            texts = [
-                b"".join(map(token_bytes.__getitem__, np.frombuffer(ids.as_py() or b"", "<u4").tolist()))
-                for ids in batch.column(len(keep))
-            ]
+            texts = [token_table(ranks).decode(ids.as_py() or b"") for ids in batch.column(len(keep))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.binary())], names=schema.names)
 
     return coded.select(*keep, F.col(ids_col).alias("_ids")).mapInArrow(run, schema)

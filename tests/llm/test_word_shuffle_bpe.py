@@ -26,11 +26,11 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, monkeypatch, block_
     library = tiktoken.Encoding("t", pat_str=coder.WORD_PATTERN, mergeable_ranks=coder.read_ranks(ranks), special_tokens={})
     rows = [(i, t, "clash") for i, t in enumerate(TEXTS)] + [(0, TEXTS[0], "clash"), (None, "no id", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
-    coded = coder.encode_documents(docs, ranks).cache()
+    coded = coder.encode_documents(docs, ranks, with_decoded=True).cache()
     found = sorted((r.doc_id is None, r.doc_id or 0, ids_of(r)) for r in coded.collect())
     assert found == sorted((i is None, i or 0, library.encode_ordinary(t or "")) for i, t, _ in rows)
-    decoded = coder.decode_documents(coded, ranks, ["doc_id"]).collect()
-    assert sorted(r.decoded for r in decoded) == sorted((t or "").encode() for _, t, _ in rows)
+    for decoded in (coded, coder.decode_documents(coded, ranks, ["doc_id"])):
+        assert sorted(r.decoded for r in decoded.collect()) == sorted((t or "").encode() for _, t, _ in rows)
 
 
 def test_empty_table(spark):
