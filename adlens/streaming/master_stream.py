@@ -18,6 +18,7 @@ new master beside the old one: readers move on to it only once it is complete.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -123,13 +124,17 @@ def master_from_campaign_state(
     return flag_underperformers(kpis, settings).select(*schemas.MASTER_COLUMNS)
 
 
-PUBLISHED_SCHEMA = "batch_id long, path string"
+PUBLISHED_SCHEMA = "batch_id long, path string, published_at timestamp"
 
 
 def read_published_master(spark: SparkSession, output_path: str) -> DataFrame:
-    """The master of the last completed batch of a stream writing to ``output_path``."""
+    """The master of the last completed batch of a stream writing to ``output_path``.
+
+    The latest one published counts, as a stream that starts again with a new
+    checkpoint numbers its batches from 0.
+    """
     published = spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{output_path}/published")
-    latest = published.orderBy(F.desc("batch_id"), "path").first()
+    latest = published.orderBy(F.desc("published_at"), F.desc("batch_id"), "path").first()
     return spark.read.parquet(latest["path"])
 
 
@@ -168,7 +173,7 @@ def start_master_stream(
             master_from_campaign_state(campaigns, current, settings).write.parquet(version)
         finally:
             current.unpersist()
-        entry = spark.createDataFrame([(batch_id, version)], PUBLISHED_SCHEMA)
+        entry = spark.createDataFrame([(batch_id, version, dt.datetime.now(dt.UTC))], PUBLISHED_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{output_path}/published")
         report = validation_report(spark.read.parquet(version))
         for row in report.collect():

@@ -29,16 +29,16 @@ LATE_ADS = [("D", D(2023, 1, 2), 9000, 10, 990)]  # arrives weeks later for an o
 LATE_CONV = [("D", D(2023, 1, 2), 3, 4000, 1333.33)]
 
 
-def _run(spark, base, camp):
+def _run(spark, base, camp, checkpoint="checkpoint", files_per_batch=1):
     query = start_master_stream(
         spark,
         camp,
         os.path.join(base, "ads", "*"),
         os.path.join(base, "conv", "*"),
         output_path=os.path.join(base, "master"),
-        checkpoint_path=os.path.join(base, "checkpoint"),
+        checkpoint_path=os.path.join(base, checkpoint),
         checks_path=os.path.join(base, "checks"),
-        files_per_batch=1,
+        files_per_batch=files_per_batch,
         available_now=True,
         log=lambda _m: None,
     )
@@ -97,3 +97,14 @@ def test_failed_batch_leaves_the_last_master_readable(spark, tmp_path):
     with pytest.raises(StreamingQueryException, match="Duplicate campaign IDs"):
         _run(spark, base, campaigns(spark, [*CAMPAIGNS, CAMPAIGNS[0]]))
     assert sorted(read_published_master(spark, os.path.join(base, "master")).collect()) == sorted(before)
+
+
+def test_a_new_checkpoint_on_an_old_folder_publishes_the_current_master(spark, tmp_path):
+    base, camp = str(tmp_path), campaigns(spark, CAMPAIGNS)
+    for i, row in enumerate(FIRST_ADS):
+        ads(spark, [row]).coalesce(1).write.parquet(os.path.join(base, "ads", f"{i:04d}"))
+    conversions(spark, FIRST_CONV).coalesce(1).write.parquet(os.path.join(base, "conv", "0000"))
+    _run(spark, base, camp, files_per_batch=2)  # several batches
+    ads(spark, LATE_ADS).coalesce(1).write.parquet(os.path.join(base, "ads", "0005"))
+    found = _run(spark, base, camp, "new-checkpoint", files_per_batch=None)  # one batch, numbered 0 again
+    assert _same(found, build_master(sources(spark, CAMPAIGNS, FIRST_ADS + LATE_ADS, FIRST_CONV)))
