@@ -69,12 +69,19 @@ def pack(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.ndarra
 
 
 def cut_pieces(
-    docs: DataFrame, description: str, end_id: int, tokens: int, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    description: str,
+    end_id: int,
+    tokens: int,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    with_ids: bool = False,
 ) -> DataFrame:
     """One row per piece: ``id_col``, ``piece``, ``start``, ``length`` and ``ids_crc32``.
 
     A document is its token ids and ``end_id``; a null or empty text is
-    ``end_id`` alone.
+    ``end_id`` alone. ``with_ids`` adds ``ids``, the piece's token ids as
+    little-endian unsigned 32-bit integers.
     """
 
     def load():
@@ -82,7 +89,7 @@ def cut_pieces(
         end = np.array([end_id], "<u4").tobytes()
 
         def apply(texts: list[str]):
-            starts, lengths, sums = [], [], []
+            starts, lengths, sums, parts = [], [], [], []
             for ids in encoder.encode(texts):
                 ids += end
                 n = len(ids) // 4
@@ -90,13 +97,18 @@ def cut_pieces(
                 cuts = [0, *range(first, n + 1, tokens)]
                 starts.append(cuts[:-1])
                 lengths.append(np.diff(cuts).tolist())
-                sums.append([zlib.crc32(ids[4 * a : 4 * b]) for a, b in zip(cuts, cuts[1:], strict=False)])
-            return starts, lengths, sums
+                pieces = [ids[4 * a : 4 * b] for a, b in zip(cuts, cuts[1:], strict=False)]
+                sums.append([zlib.crc32(p) for p in pieces])
+                parts.append(pieces)
+            return (starts, lengths, sums, parts) if with_ids else (starts, lengths, sums)
 
         return apply
 
-    names = ("start", "length", "ids_crc32")
+    names = ["start", "length", "ids_crc32"]
     fields = [T.StructField(n, T.ArrayType(T.LongType())) for n in names]
+    if with_ids:
+        names.append("ids")
+        fields.append(T.StructField("ids", T.ArrayType(T.BinaryType())))
     cut = map_texts(docs, [id_col], text_col, load, fields)
     return cut.select(id_col, F.posexplode(F.arrays_zip(*names)).alias("piece", "_p")).select(
         id_col, "piece", *(F.col(f"_p.{n}").alias(n) for n in names)
@@ -111,16 +123,18 @@ def pack_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
     group_pieces: int = GROUP_PIECES,
+    with_ids: bool = False,
 ) -> DataFrame:
     """The pieces of ``cut_pieces`` with ``sequence_id`` and ``offset``, their place in a sequence.
 
     Sequences are gapless from offset 0. Repeated rows are packed as
     documents of their own. Each group leaves at most a few sequences part
     empty, so it has tokens for about GROUP_SEQUENCES sequences or more, and
-    about ``group_pieces`` pieces or more.
+    about ``group_pieces`` pieces or more. ``with_ids`` adds each piece's token
+    ids, which ``sequence_ids`` joins to whole sequences.
     """
     capacity = capacity or Capacity()
-    pieces = stage(cut_pieces(docs, description, end_id, capacity.tokens, id_col, text_col), "pieces")
+    pieces = stage(cut_pieces(docs, description, end_id, capacity.tokens, id_col, text_col, with_ids), "pieces")
     count, total = pieces.agg(F.count("*"), F.sum("length")).first()
     groups = max(1, min(round(count / group_pieces), round((total or 0) / (capacity.tokens * GROUP_SEQUENCES))))
     group = F.pmod(F.xxhash64(id_col, "piece"), F.lit(groups)).alias("sequence_id")
@@ -131,3 +145,17 @@ def pack_documents(
 
     schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
     return pieces.select("*", group).groupBy("sequence_id").applyInPandas(place, schema)
+
+
+def sequence_ids(packed: DataFrame) -> DataFrame:
+    """What a trainer reads: one row per sequence of ``pack_documents(..., with_ids=True)``.
+
+    ``ids`` holds the sequence's token ids as little-endian unsigned 32-bit
+    integers, and ``lengths`` those of its pieces in order, so that attention
+    can stay within each. A row is no larger than the sequence's capacity.
+    """
+    pieces = F.array_sort(F.collect_list(F.struct("offset", "length", "ids"))).alias("pieces")
+    joined = F.unhex(F.array_join(F.transform("pieces.ids", F.hex), ""))
+    return packed.groupBy("sequence_id").agg(pieces).select(
+        "sequence_id", F.col("pieces.length").alias("lengths"), joined.alias("ids")
+    )

@@ -192,3 +192,22 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     fields = [T.StructField(f"n_{k}", T.LongType()) for k in KINDS]
     fields += [T.StructField("plain_spans", T.StringType()), T.StructField("spans", T.StringType())]
     return map_texts(docs, [id_col], text_col, lambda: apply, fields)
+
+
+def masked(text: str) -> str:
+    """The text with every identifier replaced by its kind, as ``[email]``; overlapping ones share one mark.
+
+    Of identifiers that start at the same place the longest names the mark.
+    """
+    made, at = [], 0
+    for kind, start, end in sorted(find_all(text)[1], key=lambda s: (s[1], -s[2])):
+        if start >= at:
+            made += [text[at:start], f"[{kind}]"]
+        at = max(at, end)
+    return "".join([*made, text[at:]]) if made else text
+
+
+def mask_personal_data(docs: DataFrame, text_col: str, masked_col: str) -> DataFrame:
+    """All columns of ``docs`` and ``masked_col``, its text without personal data (null texts: empty)."""
+    field = T.StructField(masked_col, T.StringType())
+    return map_texts(docs, docs.columns, text_col, lambda: lambda texts: [[masked(t) for t in texts]], [field])

@@ -83,6 +83,48 @@ def test_packing_places_every_token_once(docs, no_docs):
     assert packing.pack_documents(no_docs, tokenizer_file(BYTE)).count() == 0
 
 
+def test_packed_sequences_hold_the_ids_of_their_pieces(docs, no_docs):
+    theirs = library(BYTE)
+    packed = packing.pack_documents(docs, tokenizer_file(BYTE), 0, packing.Capacity(tokens=64), with_ids=True).persist()
+    expected = {}
+    for r in packed.orderBy("sequence_id", "offset").collect():
+        ids = [*theirs.encode(TEXTS[r.doc_id] or "").ids, 0][r.start : r.start + r.length]
+        assert np.frombuffer(r.ids, "<u4").tolist() == ids
+        whole, lengths = expected.setdefault(r.sequence_id, ([], []))
+        whole += ids
+        lengths.append(len(ids))
+    found = packing.sequence_ids(packed).collect()
+    assert {r.sequence_id: (np.frombuffer(r.ids, "<u4").tolist(), r.lengths) for r in found} == expected
+    assert packing.sequence_ids(packing.pack_documents(no_docs, tokenizer_file(BYTE), with_ids=True)).count() == 0
+
+
+def plain_best_fit(lengths, room, weights):
+    """Each piece in turn, longest first, into the open sequence whose weighted rest is smallest."""
+    sequences, places = [], {}
+    for i in sorted(range(len(lengths)), key=lambda i: -lengths[i]):
+        need = (lengths[i], 1, lengths[i] ** 2)
+        rests = [tuple(a - b for a, b in zip(left, need, strict=True)) for left in sequences]
+        open_to = [j for j, rest in enumerate(rests) if min(rest) >= 0]
+        if not open_to:
+            sequences.append(room)
+            rests.append(tuple(a - b for a, b in zip(room, need, strict=True)))
+            open_to = [len(rests) - 1]
+        best = min(open_to, key=lambda j: sum((w * r / m) ** 2 for w, r, m in zip(weights, rests[j], room, strict=True)))
+        sequences[best], places[i] = rests[best], best
+    return len(sequences), places
+
+
+@pytest.mark.parametrize(("pieces", "cost"), [(None, None), (4, None), (None, 2_600)])
+def test_packing_fills_sequences_as_plain_best_fit_does(pieces, cost):
+    lengths = np.random.default_rng(3).integers(1, 51, 400)
+    capacity = packing.Capacity(tokens=50, pieces=pieces, cost=cost)
+    sequence, _ = packing.pack(lengths, capacity)
+    count, places = plain_best_fit(lengths.tolist(), (50, pieces or 50, cost or 2_500), capacity.weights)
+    assert len(set(sequence)) == count
+    filled = np.bincount([places[i] for i in range(len(lengths))], lengths)
+    assert sorted(np.bincount(sequence, lengths)) == sorted(filled)
+
+
 def test_packing_keeps_every_limit():
     lengths = np.array([5, 5, 5, 5, 1, 1, 1, 1, 10])
     sequence, _ = packing.pack(lengths, packing.Capacity(tokens=10, pieces=2, cost=100))
@@ -185,6 +227,21 @@ def test_disguised_personal_data_maps_back(text, found):
     assert [(kind, text[a:b]) for kind, a, b in personal_data.find_all(text)[1]] == found
 
 
+def test_masked_personal_data(spark):
+    # Made-up names, addresses and numbers.
+    rows = [
+        (1, "Write to jane (dot) doe at mail dot org, or a.b@c.de!", "Write to [email], or [email]!"),
+        (2, "From 10.0.0.255 to 300.1.1.1", "From [ip] to 300.1.1.1"),
+        (3, "Call +1 202 555 0147.", "Call [phone]."),
+        (4, "Nothing here", "Nothing here"),
+        (5, None, ""),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, expected string")
+    found = personal_data.mask_personal_data(docs, "text", "clean").collect()
+    assert [r.clean for r in found] == [r.expected for r in found] and len(found) == 5
+    assert "@" not in personal_data.masked("x@y.zz " * 5_000)
+
+
 def test_addresses_with_very_long_numbers():
     text = "0" * 5000 + "1.2.3.4 " + "9" * 5000 + ".2.3.4"  # made up: the first is 1.2.3.4 with leading zeros
     assert personal_data.find_plain(text) == [("ip", 0, 5007)]
