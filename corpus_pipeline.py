@@ -50,8 +50,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents' token ids into training sequences."""
-    return packing.pack_documents(docs, tokenizer_file(jobs.BYTE_BPE), jobs.SEQUENCE_END)
+    """Pack the documents into training sequences; each piece comes with its token ids."""
+    return packing.pack_documents(docs, tokenizer_file(jobs.BYTE_BPE), jobs.SEQUENCE_END, with_ids=True)
 
 
 STAGES = [
