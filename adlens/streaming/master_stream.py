@@ -14,6 +14,7 @@ table, finishes the rollups exactly as the batch job does, recomputes
 the global thresholds and flags over all campaigns (one late row can change
 the flags of others), logs the six checks without raising, and publishes the
 new master beside the old one: readers move on to it only once it is complete.
+Masters that newer ones have replaced are deleted after a few batches.
 """
 
 from __future__ import annotations
@@ -124,6 +125,12 @@ def master_from_campaign_state(
     return flag_underperformers(kpis, settings).select(*schemas.MASTER_COLUMNS)
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder with Spark's own file access, on whatever storage it lies."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+
 PUBLISHED_SCHEMA = "batch_id long, path string, published_at timestamp"
 
 
@@ -148,6 +155,7 @@ def start_master_stream(
     checks_path: str | None = None,
     files_per_batch: int | None = None,
     available_now: bool = False,
+    keep_versions: int = 3,
     settings: Settings = DEFAULTS,
     log=print,
 ) -> StreamingQuery:
@@ -159,11 +167,20 @@ def start_master_stream(
     batch under ``batch_id=<id>``.  Progress lives in ``checkpoint_path``.
     With ``available_now`` the query consumes what has landed, in batches of
     at most ``files_per_batch`` files per source, and then stops.
+
+    Each batch writes a whole master, so storage would grow with every batch:
+    of the masters this query has published, the newest ``keep_versions``
+    stay and older ones are deleted. A reader that opened one has that many
+    batches to finish. Masters of earlier queries are left alone.
     """
+    if keep_versions < 1:
+        raise ValueError("keep_versions must be at least 1, as the newest master is the one in use")
     ads = _fact_stream(spark, ads_path, schemas.AD_PERFORMANCE, files_per_batch)
     conversions = _fact_stream(spark, conversions_path, schemas.CONVERSIONS, files_per_batch)
     state = campaign_stream(ads, conversions, settings)
 
+    versions: list[str] = []  # published by this query and not deleted, oldest first
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         # The batch is read twice (ad and conversion rollups), so it is kept
         # while the master is made; lost parts come from the state store again.
@@ -175,6 +192,9 @@ def start_master_stream(
             current.unpersist()
         entry = spark.createDataFrame([(batch_id, version, dt.datetime.now(dt.UTC))], PUBLISHED_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{output_path}/published")
+        versions.append(version)
+        while len(versions) > keep_versions:
+            _remove(spark, versions.pop(0))
         report = validation_report(spark.read.parquet(version))
         for row in report.collect():
             log(f"batch {batch_id}: [{row['status']}] {row['check']}")

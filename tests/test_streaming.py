@@ -29,7 +29,7 @@ LATE_ADS = [("D", D(2023, 1, 2), 9000, 10, 990)]  # arrives weeks later for an o
 LATE_CONV = [("D", D(2023, 1, 2), 3, 4000, 1333.33)]
 
 
-def _run(spark, base, camp, checkpoint="checkpoint", files_per_batch=1):
+def _run(spark, base, camp, checkpoint="checkpoint", files_per_batch=1, **options):
     query = start_master_stream(
         spark,
         camp,
@@ -41,6 +41,7 @@ def _run(spark, base, camp, checkpoint="checkpoint", files_per_batch=1):
         files_per_batch=files_per_batch,
         available_now=True,
         log=lambda _m: None,
+        **options,
     )
     query.awaitTermination()
     return read_published_master(spark, os.path.join(base, "master"))
@@ -108,3 +109,23 @@ def test_a_new_checkpoint_on_an_old_folder_publishes_the_current_master(spark, t
     ads(spark, LATE_ADS).coalesce(1).write.parquet(os.path.join(base, "ads", "0005"))
     found = _run(spark, base, camp, "new-checkpoint", files_per_batch=None)  # one batch, numbered 0 again
     assert _same(found, build_master(sources(spark, CAMPAIGNS, FIRST_ADS + LATE_ADS, FIRST_CONV)))
+
+
+def test_replaced_masters_are_deleted(spark, tmp_path):
+    base, camp = str(tmp_path), campaigns(spark, CAMPAIGNS)
+    versions = tmp_path / "master" / "versions"
+    for i, row in enumerate(FIRST_ADS):
+        ads(spark, [row]).coalesce(1).write.parquet(os.path.join(base, "ads", f"{i:04d}"))
+    conversions(spark, FIRST_CONV).coalesce(1).write.parquet(os.path.join(base, "conv", "0000"))
+    found = _run(spark, base, camp, keep_versions=2)  # five batches
+    assert _same(found, build_master(sources(spark, CAMPAIGNS, FIRST_ADS, FIRST_CONV)))
+    earlier = {v.name for v in versions.iterdir()}
+    assert len(earlier) == 2
+
+    # A later query deletes only its own masters.
+    ads(spark, LATE_ADS).coalesce(1).write.parquet(os.path.join(base, "ads", "0005"))
+    found = _run(spark, base, camp, keep_versions=1)
+    assert _same(found, build_master(sources(spark, CAMPAIGNS, FIRST_ADS + LATE_ADS, FIRST_CONV)))
+    assert earlier < {v.name for v in versions.iterdir()} and len(list(versions.iterdir())) == 3
+    with pytest.raises(ValueError, match="keep_versions"):
+        _run(spark, base, camp, keep_versions=0)
