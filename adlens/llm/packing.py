@@ -134,7 +134,8 @@ def pack_documents(
     ids, which ``sequence_ids`` joins to whole sequences.
     """
     capacity = capacity or Capacity()
-    pieces = stage(cut_pieces(docs, description, end_id, capacity.tokens, id_col, text_col, with_ids), "pieces")
+    cut = cut_pieces(docs, description, end_id, capacity.tokens, id_col, text_col, with_ids)
+    pieces = stage(cut, "pieces", "zstd")
     count, total = pieces.agg(F.count("*"), F.sum("length")).first()
     groups = max(1, min(round(count / group_pieces), round((total or 0) / (capacity.tokens * GROUP_SEQUENCES))))
     group = F.pmod(F.xxhash64(id_col, "piece"), F.lit(groups)).alias("sequence_id")
