@@ -65,6 +65,25 @@ def test_level_shifts(spark):
     assert [tuple(r) for r in found.collect()] == [("A", D(2024, 1, 9), 1.0, 2.5)]
 
 
+def test_level_shifts_of_many_campaigns_are_found_together(spark):
+    draw = np.random.default_rng(5)
+    runs = [np.repeat(draw.integers(50, 300, 3), draw.integers(1, 20, 3)) + draw.integers(0, 9) for _ in range(1200)]
+    begins = np.cumsum([0, *map(len, runs)])[:-1]
+    expected = [[begin + x for x in plain_shifts(run / 100)] for begin, run in zip(begins, runs, strict=True)]
+    assert level_shifts.shifts(np.concatenate(runs), begins=begins) == [x for found in expected for x in found]
+    assert level_shifts.shifts(np.array([10**9, 10**9 + 5] * 10 + [3 * 10**9] * 10)) == [20]  # squares beyond 64 bits
+    rows = [(f"C{i}", D(2024, 1, 1) + dt.timedelta(days=j), "Email", 100, int(x)) for i, run in enumerate(runs) for j, x in enumerate(run)]
+    random.Random(5).shuffle(rows)
+    found = level_shifts.roas_level_shifts(daily(spark, rows).coalesce(1)).collect()
+    wanted = set()
+    for i, run in enumerate(runs):
+        at = [0, *plain_shifts(run / 100), len(run)]
+        means = [round(run[a:b].mean() / 100, 9) for a, b in zip(at, at[1:], strict=False)]
+        wanted |= {(f"C{i}", D(2024, 1, 1) + dt.timedelta(days=x), a, b) for x, a, b in zip(at[1:-1], means, means[1:], strict=False)}
+    assert len(found) == len(wanted) > 1000
+    assert {(r.campaign_id, r.date, round(r.roas_before, 9), round(r.roas_after, 9)) for r in found} == wanted
+
+
 def test_budget_goes_where_it_earns_most():
     draw = random.Random(3)
     for _ in range(20):
