@@ -22,6 +22,7 @@ from adlens.config import DEFAULTS, Settings
 from adlens.operators.cleaning import clean_ads, clean_campaigns
 
 QUIET_DAYS = 3
+ROWS_PER_TASK = 200_000
 STATE = "campaign_id string, first_check date, last_check date, last_delivery date, silent_since date, silent_delivery date, checked date"
 ALERTS = "campaign_id string, raised_on date, last_delivery date, resumed_on date"
 
@@ -42,19 +43,28 @@ def first_state(campaigns: DataFrame, quiet_days: int = QUIET_DAYS) -> DataFrame
     return checks.filter("first_check <= last_check")
 
 
-def advance(state: DataFrame, ads: DataFrame, checked_to: Column, quiet_days: int = QUIET_DAYS) -> DataFrame:
+def advance(state: DataFrame, ads: DataFrame, checked_to: Column, tasks: int, quiet_days: int = QUIET_DAYS) -> DataFrame:
     """Silent runs of each campaign from its state up to ``checked_to``, given the clean ad rows that arrived since.
 
     One row per campaign (``silent_since`` null) holds its latest delivery
     day; the others are runs with their first and last silent day. A run that
     the state holds open is continued.
+
+    The campaigns are dealt out to ``tasks`` tasks. That number should grow
+    with the rows: each task sorts its share several times, and dates shrink
+    so well in a shuffle that Spark would judge too many rows to be few.
     """
-    arrivals = ads.groupBy("campaign_id", check_day(F.col("loaded_at")).alias("from")).agg(F.max("date").alias("delivery"))
+    arrivals = (
+        ads.select("campaign_id", check_day(F.col("loaded_at")).alias("from"), "date")
+        .repartition(tasks, "campaign_id", "from")
+        .groupBy("campaign_id", "from").agg(F.max("date").alias("delivery"))
+    )
     known = state.select("campaign_id", F.coalesce(F.date_add("checked", 1), "first_check").alias("from"), F.col("last_delivery").alias("delivery"))
     by_day = Window.partitionBy("campaign_id").orderBy("from")
     limits = state.select("campaign_id", "first_check", F.least("last_check", checked_to).alias("until"), F.date_add("checked", 1).alias("next"))
     steps = (
-        known.unionByName(arrivals.join(state.select("campaign_id"), "campaign_id"))
+        known.unionByName(arrivals)
+        .repartition(tasks, "campaign_id")
         .groupBy("campaign_id", "from").agg(F.max("delivery").alias("delivery"))
         .select("campaign_id", "from", F.max("delivery").over(by_day).alias("delivery"), F.lead("from").over(by_day).alias("then"))
         .join(limits, "campaign_id")
@@ -112,7 +122,8 @@ def start_outage_alerts(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
 
     def check(batch: DataFrame, batch_id: int) -> None:
-        latest = batch.agg(F.max("loaded_at").alias("at")).select(F.date_from_unix_date(F.floor(F.unix_seconds("at") / 86_400).cast("int"))).first()[0]
+        day = F.date_from_unix_date(F.floor(F.unix_seconds(F.max("loaded_at")) / 86_400).cast("int"))
+        latest, rows = batch.agg(day, F.count("*")).first()
         if batch_id:
             state = spark.read.schema(STATE).parquet(f"{output_path}/state/{batch_id - 1}")
         else:
@@ -122,7 +133,8 @@ def start_outage_alerts(
             return
         checked_to, ads = F.lit(latest), clean_ads(batch, settings)
         runs_path = f"{output_path}/runs/{batch_id}"
-        advance(state, ads, checked_to, quiet_days).write.mode("overwrite").parquet(runs_path)
+        tasks = 1 + (rows + state.count()) // ROWS_PER_TASK
+        advance(state, ads, checked_to, tasks, quiet_days).write.mode("overwrite").parquet(runs_path)
         runs = spark.read.parquet(runs_path).join(state.select("campaign_id", "last_check"), "campaign_id")
         is_open = F.col("end") == checked_to
         resumed = F.when(~is_open & (F.col("end") < F.col("last_check")), F.date_add("end", 1)).alias("resumed_on")

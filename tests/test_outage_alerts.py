@@ -1,9 +1,11 @@
 """Outage alerts from a stream of made-up ad rows, against a check of every campaign on every day."""
 
 import datetime as dt
+import os
 import random
 
 from adlens import schemas
+from adlens.streaming import outage_alerts
 from adlens.streaming.outage_alerts import read_outage_alerts, start_outage_alerts
 
 from .frames import D, campaigns, money
@@ -69,3 +71,17 @@ def test_alerts_equal_daily_checks_across_batches_and_restarts(spark, tmp_path):
             seen = rows[: cuts[part + 1]]
             assert {tuple(r)[:1] + (r.raised_on, r.last_delivery, r.resumed_on) for r in read_outage_alerts(spark, f"{tmp_path}/out").collect()} == expected(runs, seen)
     assert read_outage_alerts(spark, f"{tmp_path}/out").count() > 10
+
+
+def test_more_rows_are_dealt_out_to_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(outage_alerts, "ROWS_PER_TASK", 50)
+    rows = made_rows()
+    runs = [(f"C{c}", D(2024, 1, 1), D(2024, 2, 20)) for c in range(12)]
+    spark.createDataFrame(rows, schemas.AD_PERFORMANCE).coalesce(1).write.parquet(f"{tmp_path}/landing/0")
+    table = campaigns(spark, [(c, "Email", "Loyalty", "East", a, b, 10) for c, a, b in runs])
+    start_outage_alerts(
+        spark, table, f"{tmp_path}/landing/*", f"{tmp_path}/out", f"{tmp_path}/progress", available_now=True
+    ).awaitTermination()
+    found = {(r.campaign_id, r.raised_on, r.last_delivery, r.resumed_on) for r in read_outage_alerts(spark, f"{tmp_path}/out").collect()}
+    assert found == expected(runs, rows)
+    assert sum(name.startswith("part-") for name in os.listdir(f"{tmp_path}/out/runs/0")) > 3  # each task writes a file
